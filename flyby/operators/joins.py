@@ -1,0 +1,24 @@
+"""Join helpers with explicit size checks.
+
+Only a side whose row count has been checked against a bound is broadcast; anything
+larger is left to Catalyst and adaptive execution (sort-merge or shuffled hash join, with
+runtime conversion to broadcast when the actual size turns out small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The body dimension holds a handful of rows; anything near this bound is not a dimension.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs a ``limit(max_rows + 1).count()`` job, which stops reading as soon as
+    the bound is exceeded, so it is cheap for both tiny and huge inputs.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
