@@ -59,10 +59,13 @@ def approach_order() -> Column:
 def explode_entries(responses: DataFrame) -> DataFrame:
     """One row per object entry of every feed document, unvalidated.
 
+    ``responses`` may be raw or already parsed by :func:`parse_responses`.
+
     Columns: the response columns (response_id, fetched_at, start_date), date_key,
     key_pos, object_pos and the entry as ``VARIANT``.
     """
-    docs = parse_responses(responses).where("is_feed")
+    parsed = responses if "neo" in responses.columns else parse_responses(responses)
+    docs = parsed.where("is_feed")
     by_key = docs.select(
         "response_id",
         "fetched_at",

@@ -24,43 +24,46 @@ from pyspark.sql import functions as F
 from flyby.functions.time import epoch_ms_to_instant
 from flyby.operators.flatten import APPROACH_ORDER, ENTRY_ORDER, OBJECT_FIELDS
 from flyby.operators.joins import bounded_broadcast
+from flyby.sources.store import stored_order
 from flyby.sources.tables import APPROACH_COLUMNS
 
 ATTRIBUTES = [c for c in OBJECT_FIELDS if c != "reference_id"]
 
 
-def _source_order(source: int, cols: list[str]) -> Column:
-    """Order key: stored rows (source 0) come before feed entries (source 1)."""
-    fields = [F.lit(source).alias("source")]
-    for c in cols:
-        fields.append((F.col(c) if source else F.lit(None)).alias(c))
-    return F.struct(*fields)
+def entry_order_key() -> Column:
+    """Order key of a feed entry, comparable with the ``_order`` of stored rows."""
+    return F.struct(
+        F.lit(1).alias("source"),
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        F.col("response_id").cast("bigint").alias("response_id"),
+        F.col("key_pos").cast("int").alias("key_pos"),
+        F.col("object_pos").cast("int").alias("object_pos"),
+    )
 
 
-def fold_objects(objects: DataFrame, entries: DataFrame) -> DataFrame:
-    """Next object table: ``entries`` (valid, cleaned, with positions) folded into ``objects``.
+def fold_objects_ordered(state: DataFrame, entries: DataFrame) -> DataFrame:
+    """Fold ``entries`` into ``state``, both carrying ``_order``; returns it too.
 
-    ``entries`` needs ``reference_id``, the seven attributes and the document-order
-    columns (fetched_at, response_id, key_pos, object_pos).
+    ``state`` rows carry the order key of the entry that wrote them (or the stored-row
+    key), so the result does not depend on how entries were split into loads.
     """
-    entry_cols = ["fetched_at", "response_id", "key_pos", "object_pos"]
-    stored = objects.select(
-        "reference_id",
-        F.struct(*ATTRIBUTES).alias("attrs"),
-        _source_order(0, entry_cols).alias("o"),
-    ).withColumn("o", F.col("o").cast(_order_type(entries, entry_cols)))
-    fed = entries.select(
-        "reference_id",
-        F.struct(*ATTRIBUTES).alias("attrs"),
-        _source_order(1, entry_cols).alias("o"),
+    old = state.select("reference_id", F.struct(*ATTRIBUTES).alias("attrs"), F.col("_order").alias("o"))
+    new = entries.select("reference_id", F.struct(*ATTRIBUTES).alias("attrs"), entry_order_key().alias("o"))
+    winners = old.unionByName(new).groupBy("reference_id").agg(F.max_by(F.struct("attrs", "o"), "o").alias("w"))
+    return winners.select(
+        "reference_id", *[F.col(f"w.attrs.{c}").alias(c) for c in ATTRIBUTES], F.col("w.o").alias("_order")
     )
-    winners = stored.unionByName(fed).groupBy("reference_id").agg(F.max_by("attrs", "o").alias("a"))
-    return winners.select("reference_id", *[F.col(f"a.{c}").alias(c) for c in ATTRIBUTES])
 
 
-def _order_type(df: DataFrame, cols: list[str]) -> str:
-    types = dict(df.dtypes)
-    return "struct<source:int," + ",".join(f"{c}:{types[c]}" for c in cols) + ">"
+def fold_objects(objects: DataFrame, entries: DataFrame) -> DataFrame:
+    """Next object table: ``entries`` (valid, cleaned, with positions) folded into ``objects``.
+
+    ``entries`` needs ``reference_id``, the seven attributes and the document-order
+    columns (fetched_at, response_id, key_pos, object_pos).  Every entry beats every
+    stored row; among entries the last in document order wins.
+    """
+    state = objects.select("reference_id", *ATTRIBUTES).withColumn("_order", stored_order())
+    return fold_objects_ordered(state, entries).drop("_order")
 
 
 def new_bodies(bodies: DataFrame, approaches: DataFrame) -> DataFrame:
@@ -127,6 +130,7 @@ __all__ = [
     "append_approaches",
     "body_ids",
     "fold_objects",
+    "fold_objects_ordered",
     "insert_new_bodies",
     "new_approach_rows",
     "new_bodies",
