@@ -1,8 +1,9 @@
 """Approximate statistics and sampling over stored approaches.
 
-All of these are single-pass aggregates that Spark combines map-side: quantile sketches
-(``percentile_approx``, a Greenwald-Khanna summary), HyperLogLog sketches and Bernoulli
-sampling.  Their memory per group is fixed by the accuracy, not by the data size.
+All of these are aggregates that Spark combines map-side: quantile sketches
+(``percentile_approx``, a Greenwald-Khanna summary) refined by an exact rank count of a
+few candidates, HyperLogLog sketches and Bernoulli sampling.  Their memory per group is
+fixed by the accuracy, not by the data size.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.functions.time import utc_year
+from flyby.operators.joins import bounded_broadcast
 from flyby.sources.tables import APPROACH_COLUMNS, read_approaches
 
 # Accuracy of percentile_approx: the rank error is at most n / QUANTILE_ACCURACY, far
@@ -21,14 +23,45 @@ QUANTILE_ACCURACY = 10_000
 EXACT_DISTINCT_BELOW = 1_000
 
 
+def rank_checked_quantiles(df: DataFrame, group: str, value: str, qs: list[float]) -> DataFrame:
+    """Per ``group``: ``n`` and, for each q, a value whose rank is nearest to ``q * n``.
+
+    The rank of a value is the number of values not above it.  ``percentile_approx``
+    picks the value ``c`` at position about ``q * n``; when ``c`` is repeated (an approach
+    loaded several times) its rank is the end of its run of copies and can lie far past
+    ``q * n``.  The only other value that can be nearer is the largest value below ``c``,
+    whose rank is the number of values below ``c``.  One more pass computes, per group
+    and q, ``count(v <= c)``, ``max(v < c)`` and ``count(v < c)`` -- one broadcast row of
+    candidates per group compared against each value, no row expansion -- and the nearer
+    of the two is kept.
+    """
+    cands = df.groupBy(group).agg(F.percentile_approx(value, qs, QUANTILE_ACCURACY).alias("c"))
+    cands = bounded_broadcast(cands)
+    v = F.col(value)
+    aggs = [F.count(F.lit(1)).alias("n"), F.first("c").alias("c")]
+    for i in range(len(qs)):
+        c = F.col("c")[i]
+        aggs += [
+            F.count(F.when(v <= c, 1)).alias(f"hi_rank{i}"),
+            F.max(F.when(v < c, v)).alias(f"lo{i}"),
+            F.count(F.when(v < c, 1)).alias(f"lo_rank{i}"),
+        ]
+    counted = df.join(cands, group).groupBy(group).agg(*aggs)
+    picks = []
+    for i, q in enumerate(qs):
+        target = F.lit(q) * F.col("n")
+        hi_d = F.abs(F.col(f"hi_rank{i}") - target)
+        lo_d = F.abs(F.col(f"lo_rank{i}") - target)
+        picks.append(
+            F.when(F.col(f"lo{i}").isNotNull() & (lo_d < hi_d), F.col(f"lo{i}")).otherwise(F.col("c")[i]).alias(f"q{i}")
+        )
+    return counted.select(group, "n", *picks)
+
+
 def velocity_quantiles_from(approaches: DataFrame) -> DataFrame:
     rows = approaches.where(F.col("relative_velocity_kms").isNotNull() & F.col("orbiting_body").isNotNull())
-    q = F.percentile_approx("relative_velocity_kms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        rows.groupBy("orbiting_body")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select("orbiting_body", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
-    )
+    q = rank_checked_quantiles(rows, "orbiting_body", "relative_velocity_kms", [0.5, 0.9, 0.99])
+    return q.select("orbiting_body", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
 
 
 def velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +72,8 @@ def miss_distance_median_approx_from(approaches: DataFrame) -> DataFrame:
     rows = approaches.where(
         F.col("close_approach_date_stamp").isNotNull() & F.col("miss_distance_km").isNotNull()
     ).withColumn("year", utc_year("close_approach_date_stamp"))
-    return rows.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("miss_distance_km", 0.5, QUANTILE_ACCURACY).alias("median_km"),
-    )
+    q = rank_checked_quantiles(rows, "year", "miss_distance_km", [0.5])
+    return q.select("year", "n", F.col("q0").alias("median_km"))
 
 
 def miss_distance_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
