@@ -16,7 +16,7 @@ def shared_dir(spark: SparkSession) -> str:
     the session; only a local session without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(d)
@@ -31,3 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/flyby-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path, for Python code reading or writing files directly.
+
+    Only folders mounted on every machine can be used that way; other schemes are
+    returned unchanged and must be accessed through Spark.
+    """
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
