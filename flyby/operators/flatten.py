@@ -78,7 +78,7 @@ def explode_entries(responses: DataFrame) -> DataFrame:
         "start_date",
         "date_key",
         "key_pos",
-        F.posexplode(F.try_variant_get("entries", "$", "array<variant>")).alias("object_pos", "entry"),
+        F.posexplode("entries").alias("object_pos", "entry"),
     )
 
 

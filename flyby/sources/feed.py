@@ -27,7 +27,12 @@ from pyspark.sql import functions as F
 
 from flyby.functions import json_types as J
 
-ENVELOPE = "struct<element_count: variant, near_earth_objects: map<string, variant>>"
+# Date-key lists are declared as lists: a document whose near_earth_objects holds any
+# other value parses to a NULL map (a JSON null value to a NULL list), so the feed
+# check needs no per-list conversion.
+ENVELOPE = "struct<element_count: variant, near_earth_objects: map<string, array<variant>>>"
+# Any object under near_earth_objects, for reporting its keys whatever the values are.
+KEYS_ENVELOPE = "struct<near_earth_objects: map<string, variant>>"
 
 
 def _lists(m: Column) -> Column:
@@ -45,9 +50,8 @@ def parse_payload(payload: Column | str = "payload") -> dict[str, Column]:
     is_feed = (
         is_json
         & J.is_integer(doc, "$.element_count")
-        & F.try_variant_get(doc, "$.near_earth_objects", "map<string,variant>").isNotNull()
         & neo.isNotNull()
-        & F.coalesce(F.forall(_lists(neo), lambda x: J.is_array(x, "$")), F.lit(False))
+        & F.coalesce(F.forall(_lists(neo), lambda x: x.isNotNull()), F.lit(False))
     )
     return {
         "doc": doc,
@@ -67,6 +71,22 @@ def parse_payload(payload: Column | str = "payload") -> dict[str, Column]:
     }
 
 
+def spread_documents(responses: DataFrame) -> DataFrame:
+    """Spread responses over all cores before parsing when they sit in fewer partitions.
+
+    A day's feed is a few hundred kilobytes in one row, so a file of responses is often a
+    single scan split while parsing it is the costliest step of a load.  A round-robin
+    repartition (one shuffle of the raw payloads) lets every core parse documents; input
+    that already has enough partitions is left alone.  Streams are left as they are.
+    """
+    if responses.isStreaming:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add parse results to each response row.
 
@@ -75,7 +95,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     feed document).
     """
     e = parse_payload("payload")
-    return responses.select(
+    return spread_documents(responses).select(
         "*",
         e["is_json"].alias("is_json"),
         e["is_feed"].alias("is_feed"),
@@ -92,7 +112,7 @@ def occurrences(neo: Column | str = "neo") -> Column:
     return F.aggregate(
         _lists(m),
         F.lit(0).cast("long"),
-        lambda acc, x: acc + F.size(F.try_variant_get(x, "$", "array<variant>")).cast("long"),
+        lambda acc, x: acc + F.size(x).cast("long"),
     )
 
 
