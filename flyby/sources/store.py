@@ -10,9 +10,9 @@ Layout below a store root::
 Overwriting a Parquet folder that the same plan reads deletes the data before the read
 finishes, so a dimension is never rewritten in place: load ``b`` reads the newest
 snapshot older than ``b`` and writes ``version=b``.  If the write fails, the previous
-snapshot is still the newest.  Facts are appended as partition ``batch=b`` with dynamic
-partition overwrite, so a retried load replaces its own rows instead of adding them
-twice, while a new load still appends.  Partitioning facts by UTC year lets time-range
+snapshot is still the newest.  Facts are appended as folder ``batch=b``, written in
+overwrite mode, so a retried load replaces its own rows instead of adding them twice,
+while a new load still appends.  Partitioning facts by UTC year lets time-range
 queries prune files.
 
 The object snapshot carries a hidden ``_order`` column (the document-order key of the
@@ -123,17 +123,18 @@ class TableStore:
         df.select(*BODY_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.path(BODIES)}/version={batch}")
 
     def write_approaches(self, df: DataFrame, batch: int) -> None:
-        """Append ``df`` as partition ``batch``; a rerun of the batch replaces it."""
-        rows = df.select(*APPROACH_COLUMNS).withColumns(
-            {"batch": F.lit(batch), "approach_year": utc_year("close_approach_date_stamp")}
-        )
+        """Append ``df`` as folder ``batch=<batch>``; a rerun of the batch replaces all of it.
+
+        The batch folder is overwritten as a whole, so a retry also drops year partitions
+        that only a failed earlier attempt had written.
+        """
+        rows = df.select(*APPROACH_COLUMNS).withColumn("approach_year", utc_year("close_approach_date_stamp"))
         (
             rows.repartition("approach_year")
             .sortWithinPartitions("close_approach_date_stamp")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "approach_year")
-            .parquet(self.path(APPROACHES))
+            .partitionBy("approach_year")
+            .parquet(f"{self.path(APPROACHES)}/batch={batch}")
         )
 
     def write_quarantine(self, df: DataFrame, batch: int) -> None:
