@@ -48,11 +48,22 @@ def stored_order() -> F.Column:
 
 
 class TableStore:
-    """The object, body and approach tables of one store root."""
+    """The object, body and approach tables of one store root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``base``, when given, is a folder of existing ``<table>.parquet`` datasets the store
+    starts from in place: they count as load 0 without being copied, and every later load
+    is layered on top (new dimension snapshots, new fact folders).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
+
+    def _base(self, table: str) -> DataFrame | None:
+        if not self.base:
+            return None
+        return self.spark.read.parquet(f"{self.base}/{table}.parquet")
 
     # -- paths and versions --------------------------------------------------------------
 
@@ -92,7 +103,10 @@ class TableStore:
     def objects_with_order(self, before: int | None = None) -> DataFrame:
         df = self._snapshot(OBJECTS, before)
         if df is None:
-            return self.spark.createDataFrame([], _objects_schema()).withColumn("_order", stored_order())
+            base = self._base(OBJECTS)
+            if base is None:
+                base = self.spark.createDataFrame([], _objects_schema())
+            return base.select(*OBJECT_COLUMNS).withColumn("_order", stored_order())
         return df.select(*OBJECT_COLUMNS, F.col("_order").cast(ORDER_TYPE).alias("_order"))
 
     def objects(self, before: int | None = None) -> DataFrame:
@@ -100,18 +114,29 @@ class TableStore:
 
     def bodies(self, before: int | None = None) -> DataFrame:
         df = self._snapshot(BODIES, before)
+        if df is None:
+            df = self._base(BODIES)
         if df is None:
             return self.spark.createDataFrame([], "id int, body string")
-        return df.select(*BODY_COLUMNS)
+        return df.select(F.col("id").cast("int").alias("id"), "body")
 
     def approaches(self, except_batch: int | None = None) -> DataFrame:
-        batches = self.partitions(APPROACHES, "batch")
-        if not batches:
+        """Every approach row: the base table's plus each load's, optionally but one load's."""
+        parts = []
+        base = self._base(APPROACHES)
+        if base is not None:
+            parts.append(base.select(*APPROACH_COLUMNS))
+        if [b for b in self.partitions(APPROACHES, "batch") if b != except_batch]:
+            df = self.spark.read.option("basePath", self.path(APPROACHES)).parquet(self.path(APPROACHES))
+            if except_batch is not None:
+                df = df.where(F.col("batch") != F.lit(except_batch))
+            parts.append(df.select(*APPROACH_COLUMNS))
+        if not parts:
             return self.spark.createDataFrame([], _approaches_schema())
-        df = self.spark.read.option("basePath", self.path(APPROACHES)).parquet(self.path(APPROACHES))
-        if except_batch is not None:
-            df = df.where(F.col("batch") != F.lit(except_batch))
-        return df.select(*APPROACH_COLUMNS)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     # -- writes --------------------------------------------------------------------------
 
