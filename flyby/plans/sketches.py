@@ -96,7 +96,7 @@ def distinct_objects_approx_from(approaches: DataFrame) -> DataFrame:
     )
     small_years = sketched.where(F.col("estimate") < EXACT_DISTINCT_BELOW).select("year")
     exact = (
-        rows.join(F.broadcast(small_years), "year", "left_semi")
+        rows.join(bounded_broadcast(small_years), "year", "left_semi")
         .where(F.col("reference_id").isNotNull())
         .select("year", "reference_id")
         .distinct()

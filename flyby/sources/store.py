@@ -22,6 +22,8 @@ as one load of everything.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,25 @@ def stored_order() -> F.Column:
     )
 
 
+@contextmanager
+def micros_timestamps(spark: SparkSession):
+    """Write Parquet timestamps as INT64 microseconds while the block runs.
+
+    The legacy INT96 encoding carries no usable min/max statistics, so files sorted by
+    approach time could not skip row groups on a time filter.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 class TableStore:
     """The object, body and approach tables of one store root.
 
@@ -142,7 +163,8 @@ class TableStore:
 
     def write_objects(self, df: DataFrame, batch: int) -> None:
         """Write snapshot ``version=batch`` of the object table (columns plus ``_order``)."""
-        df.select(*OBJECT_COLUMNS, "_order").write.mode("overwrite").parquet(f"{self.path(OBJECTS)}/version={batch}")
+        with micros_timestamps(self.spark):
+            df.select(*OBJECT_COLUMNS, "_order").write.mode("overwrite").parquet(f"{self.path(OBJECTS)}/version={batch}")
 
     def write_bodies(self, df: DataFrame, batch: int) -> None:
         df.select(*BODY_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.path(BODIES)}/version={batch}")
@@ -154,13 +176,14 @@ class TableStore:
         that only a failed earlier attempt had written.
         """
         rows = df.select(*APPROACH_COLUMNS).withColumn("approach_year", utc_year("close_approach_date_stamp"))
-        (
-            rows.repartition("approach_year")
-            .sortWithinPartitions("close_approach_date_stamp")
-            .write.mode("overwrite")
-            .partitionBy("approach_year")
-            .parquet(f"{self.path(APPROACHES)}/batch={batch}")
-        )
+        with micros_timestamps(self.spark):
+            (
+                rows.repartition("approach_year")
+                .sortWithinPartitions("close_approach_date_stamp")
+                .write.mode("overwrite")
+                .partitionBy("approach_year")
+                .parquet(f"{self.path(APPROACHES)}/batch={batch}")
+            )
 
     def write_quarantine(self, df: DataFrame, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(QUARANTINE)}/batch={batch}")
@@ -168,6 +191,45 @@ class TableStore:
     def quarantine(self) -> DataFrame:
         return self.spark.read.option("basePath", self.path(QUARANTINE)).parquet(self.path(QUARANTINE))
 
+    # -- catalog -------------------------------------------------------------------------
+
+    def register(self, database: str) -> list[str]:
+        """Publish the current tables as views ``<database>.<table>``; returns their names.
+
+        Creates the database if absent.  The views point at the newest snapshots and every
+        fact folder, so queries can name tables by namespace (``SELECT ... FROM
+        neo.close_approaches``); call again after a load to repoint them.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+        def scan(path: str) -> str:
+            return f"parquet.`{path}`"
+
+        sources: dict[str, list[str]] = {}
+        v = self.latest_version(OBJECTS)
+        if v is not None:
+            sources[OBJECTS] = [scan(f"{self.path(OBJECTS)}/version={v}")]
+        elif self.base:
+            sources[OBJECTS] = [scan(f"{self.base}/{OBJECTS}.parquet")]
+        v = self.latest_version(BODIES)
+        if v is not None:
+            sources[BODIES] = [scan(f"{self.path(BODIES)}/version={v}")]
+        elif self.base:
+            sources[BODIES] = [scan(f"{self.base}/{BODIES}.parquet")]
+        facts = [scan(f"{self.base}/{APPROACHES}.parquet")] if self.base else []
+        if self.partitions(APPROACHES, "batch"):
+            facts.append(scan(self.path(APPROACHES)))
+        if facts:
+            sources[APPROACHES] = facts
+        columns = {OBJECTS: OBJECT_COLUMNS, BODIES: BODY_COLUMNS, APPROACHES: APPROACH_COLUMNS}
+        names = []
+        for table, scans in sources.items():
+            cols = ", ".join(columns[table])
+            body = " UNION ALL ".join(f"SELECT {cols} FROM {t}" for t in scans)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS {body}")
+            names.append(f"{database}.{table}")
+        return names
+
     def seed(self, objects: DataFrame, approaches: DataFrame, bodies: DataFrame) -> None:
         """Write existing tables as load 0."""
         self.write_objects(objects.withColumn("_order", stored_order()), 0)
