@@ -20,7 +20,9 @@ from flyby.operators import flatten as FL
 from flyby.operators import keyed
 from flyby.operators.sequences import previous_in_sequence
 from flyby.sources import feed
-from flyby.sources.tables import read_bodies, read_objects, read_responses, read_approaches
+from flyby.session import run_folder, shared_dir
+from flyby.sources.store import TableStore
+from flyby.sources.tables import read_objects, read_responses
 
 APPROACH_KEY = ["reference_id", "close_approach_date_epoch", "orbiting_body"]
 
@@ -105,9 +107,20 @@ def upsert_objects_from(objects: DataFrame, responses: DataFrame) -> DataFrame:
     return keyed.fold_objects(objects, cleaned_entries(responses))
 
 
+def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    return TableStore(spark, f"{run_folder(spark, job)}/tables", base=data_dir)
+
+
 def upsert_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The object table after applying every valid entry of every feed document."""
-    return upsert_objects_from(read_objects(spark, data_dir), read_responses(spark, data_dir))
+    """Write the object table after applying every valid feed entry; return it read back.
+
+    The new table is a new snapshot beside the stored one, so a failed write leaves the
+    stored table as it was.
+    """
+    store = _store(spark, data_dir, "upsert-objects")
+    entries = cleaned_entries(read_responses(spark, data_dir))
+    store.write_objects(keyed.fold_objects_ordered(store.objects_with_order(before=1), entries), 1)
+    return store.objects()
 
 
 def objects_as_of(spark: SparkSession, data_dir: str, t: str = "2024-01-01 00:00:00") -> DataFrame:
@@ -117,16 +130,26 @@ def objects_as_of(spark: SparkSession, data_dir: str, t: str = "2024-01-01 00:00
 
 
 def insert_new_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The body table after adding every body name of a valid feed approach."""
+    """Write the body table with every new body name of a valid feed approach added."""
+    store = _store(spark, data_dir, "insert-new-bodies")
     approaches = FL.valid_approaches(read_responses(spark, data_dir))
-    return keyed.insert_new_bodies(read_bodies(spark, data_dir), approaches)
+    store.write_bodies(keyed.insert_new_bodies(store.bodies(before=1), approaches), 1)
+    return store.bodies()
 
 
 def append_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approach table after appending every valid feed approach."""
-    approaches = FL.valid_approaches(read_responses(spark, data_dir)).persist()
-    bodies = keyed.insert_new_bodies(read_bodies(spark, data_dir), approaches)
-    return keyed.append_approaches(read_approaches(spark, data_dir), bodies, approaches)
+    """Append every valid feed approach to the approach table; return the whole table.
+
+    The appended rows form their own load folder, so running the append again for the
+    same load replaces them instead of adding them twice.
+    """
+    store = _store(spark, data_dir, "append-approaches")
+    shared_dir(spark)
+    approaches = FL.valid_approaches(read_responses(spark, data_dir)).checkpoint()
+    store.write_bodies(keyed.insert_new_bodies(store.bodies(before=1), approaches), 1)
+    new_rows = keyed.new_approach_rows(store.approaches(except_batch=1), store.bodies(before=2), approaches)
+    store.write_approaches(new_rows, 1)
+    return store.approaches()
 
 
 # --- object history ----------------------------------------------------------------------
