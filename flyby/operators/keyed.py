@@ -11,8 +11,8 @@ that computes the next state of a table from its previous state and the feed:
   appearance.
 * approaches -- every valid approach is appended (nothing is deduplicated) with its body
   id resolved and a new id above the stored maximum that increases in document order.
-  Ids are ``base + offset of the document + position within the document``; documents
-  are numbered from their per-document counts, never by numbering all facts in one
+  Ids follow document order and are assigned by a range-partitioned sort with
+  per-partition offsets, never by numbering all facts, or one document's facts, in one
   window.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from flyby.functions.time import epoch_ms_to_instant
 from flyby.operators.flatten import APPROACH_ORDER, ENTRY_ORDER, OBJECT_FIELDS
 from flyby.operators.joins import bounded_broadcast
+from flyby.operators.sequences import number_in_order
 from flyby.sources.store import stored_order
 from flyby.sources.tables import APPROACH_COLUMNS
 
@@ -100,16 +101,8 @@ def new_approach_rows(approaches: DataFrame, bodies: DataFrame, feed_approaches:
     ``bodies`` must already hold every name (see :func:`insert_new_bodies`).
     """
     base = approaches.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    per_doc = feed_approaches.groupBy("fetched_at", "response_id").agg(F.count(F.lit(1)).alias("n"))
-    doc_window = Window.orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_doc.select(
-        "response_id", F.coalesce(F.sum("n").over(doc_window), F.lit(0)).alias("offset")
-    )
-    in_doc = Window.partitionBy("response_id").orderBy("key_pos", "object_pos", "approach_pos")
     resolved = feed_approaches.join(body_ids(bodies), F.col("orbiting_body") == F.col("body"), "inner")
-    numbered = resolved.join(offsets, "response_id").withColumn(
-        "id", (base + F.col("offset") + F.row_number().over(in_doc)).cast("long")
-    )
+    numbered = number_in_order(resolved, APPROACH_ORDER, "id", base)
     return numbered.select(
         "id",
         "reference_id",

@@ -10,7 +10,7 @@ entry position, approach position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.functions.names import clean_name
@@ -18,7 +18,7 @@ from flyby.functions.params import utc_instant
 from flyby.functions.time import epoch_ms_to_wall_clock, utc_date
 from flyby.operators import flatten as FL
 from flyby.operators import keyed
-from flyby.operators.sequences import previous_in_sequence
+from flyby.operators.sequences import next_in_sequence, number_within_key, previous_in_sequence
 from flyby.sources import feed
 from flyby.session import run_folder, shared_dir
 from flyby.sources.store import TableStore
@@ -260,14 +260,15 @@ def object_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     same = F.lit(True)
     for a in attrs:
         same = same & F.col(f"prev.{a}").eqNullSafe(F.col(a))
-    starts = seq.where(F.col("prev").isNull() | ~same)
-    w = Window.partitionBy("reference_id").orderBy("o")
-    return starts.select(
+    starts = seq.where(F.col("prev").isNull() | ~same).drop("prev")
+    numbered = number_within_key(starts, "reference_id", "bucket", "o", "version")
+    linked = next_in_sequence(numbered, "reference_id", "bucket", "o", ["fetched_at"])
+    return linked.select(
         "reference_id",
-        F.row_number().over(w).cast("int").alias("version"),
+        "version",
         *attrs,
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(w).alias("valid_to"),
+        F.col("next.fetched_at").alias("valid_to"),
     )
 
 
