@@ -14,9 +14,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flyby.functions.time import utc_year
 from flyby.functions.units import LUNAR_DISTANCE_KM
 from flyby.operators.components import component_groups
 from flyby.sources.tables import read_approaches, read_objects
@@ -193,6 +194,24 @@ def hazard_metrics_from(objects: DataFrame, approaches: DataFrame) -> DataFrame:
       potentially-hazardous label (miss distance under 0.05 au, magnitude 22 or brighter);
     * ``screened_hazardous`` -- both tests pass, beside the stored flag for comparison.
     """
+    return _metric_rows(objects, approaches).select(
+        "reference_id",
+        "neo_name",
+        "close_approach_date_stamp",
+        "orbiting_body",
+        "mean_diameter_m",
+        "mass_kg",
+        "impact_energy_mt",
+        "miss_distance_ld",
+        "within_screen_distance",
+        "bright_enough",
+        "screened_hazardous",
+        "is_potentially_hazardous",
+    )
+
+
+def _metric_rows(objects: DataFrame, approaches: DataFrame) -> DataFrame:
+    """Distinct approaches (latest-loaded copy) joined to their objects, with the metrics."""
     distinct = approaches.where(F.col("reference_id").isNotNull()).groupBy(
         "reference_id", "close_approach_date_stamp", "orbiting_body"
     ).agg(F.max_by(F.struct("relative_velocity_kms", "miss_distance_km"), "id").alias("a"))
@@ -208,6 +227,8 @@ def hazard_metrics_from(objects: DataFrame, approaches: DataFrame) -> DataFrame:
         "neo_name",
         "close_approach_date_stamp",
         "orbiting_body",
+        "a.relative_velocity_kms",
+        "a.miss_distance_km",
         d_m.alias("mean_diameter_m"),
         mass.alias("mass_kg"),
         energy_mt.alias("impact_energy_mt"),
@@ -221,3 +242,68 @@ def hazard_metrics_from(objects: DataFrame, approaches: DataFrame) -> DataFrame:
 
 def hazard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazard_metrics_from(read_objects(spark, data_dir), read_approaches(spark, data_dir))
+
+
+# --- energy ranking ----------------------------------------------------------------------
+
+APPROACH_ENERGY_RANKING_SQL = """
+WITH distinct_approaches AS (
+  SELECT reference_id, close_approach_date_stamp, orbiting_body,
+         arg_max({'v': relative_velocity_kms, 'km': miss_distance_km}, id) AS latest
+  FROM close_approaches WHERE reference_id IS NOT NULL
+  GROUP BY reference_id, close_approach_date_stamp, orbiting_body),
+metrics AS (
+  SELECT a.reference_id, n.neo_name, a.close_approach_date_stamp, a.orbiting_body,
+         (n.estimated_diameter_min_km + n.estimated_diameter_max_km) / 2 * 1000 AS d_m,
+         a.latest.v AS v, a.latest.km AS km, n.is_potentially_hazardous
+  FROM distinct_approaches a JOIN near_earth_objects n USING (reference_id)),
+energy AS (
+  SELECT *, 0.5 * (2600.0 * pi() / 6 * pow(d_m, 3)) * (v * 1000) * (v * 1000) / 4.184e15 AS e
+  FROM metrics)
+SELECT * FROM (
+  SELECT CAST(year(timezone('UTC', close_approach_date_stamp)) AS INTEGER) AS year,
+         CAST(row_number() OVER (PARTITION BY year(timezone('UTC', close_approach_date_stamp))
+              ORDER BY e DESC, reference_id, close_approach_date_stamp, orbiting_body NULLS LAST) AS INTEGER) AS rank,
+         reference_id, neo_name, close_approach_date_stamp, orbiting_body,
+         d_m AS mean_diameter_m, v AS relative_velocity_kms, km AS miss_distance_km,
+         e AS impact_energy_mt, is_potentially_hazardous
+  FROM energy WHERE e IS NOT NULL AND close_approach_date_stamp IS NOT NULL)
+WHERE rank <= 10
+"""
+
+
+def approach_energy_ranking_from(objects: DataFrame, approaches: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC year, the ``k`` distinct stored approaches with the largest impact energy.
+
+    Energies come from :func:`hazard_metrics_from` (latest-loaded copy of each approach,
+    the object's current size).  Approaches without a size or velocity have no energy and
+    are not ranked.  Ties are broken by object, time and body (unknown body last).  The rank filter runs as a
+    partial per-task limit before the shuffle, so a year holding most approaches is cut to
+    ``k`` rows per task first.
+    """
+    metrics = _metric_rows(objects, approaches)
+    rows = metrics.where(
+        F.col("impact_energy_mt").isNotNull() & F.col("close_approach_date_stamp").isNotNull()
+    ).withColumn("year", utc_year("close_approach_date_stamp"))
+    w = Window.partitionBy("year").orderBy(
+        F.col("impact_energy_mt").desc(), "reference_id", "close_approach_date_stamp",
+        F.col("orbiting_body").asc_nulls_last(),
+    )
+    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("rank").cast("int").alias("rank"),
+        "reference_id",
+        "neo_name",
+        "close_approach_date_stamp",
+        "orbiting_body",
+        "mean_diameter_m",
+        "relative_velocity_kms",
+        "miss_distance_km",
+        "impact_energy_mt",
+        "is_potentially_hazardous",
+    )
+
+
+def approach_energy_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return approach_energy_ranking_from(read_objects(spark, data_dir), read_approaches(spark, data_dir), k)

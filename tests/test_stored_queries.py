@@ -5,7 +5,7 @@ import os
 import pytest
 
 from flyby.operators import quality
-from flyby.plans import aggregates, reports
+from flyby.plans import aggregates, models, reports
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -37,6 +37,7 @@ CASES = [
     (quality.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (quality.dedupe_approaches, quality.DEDUPE_APPROACHES_SQL),
+    (models.approach_energy_ranking, models.APPROACH_ENERGY_RANKING_SQL),
 ]
 
 
