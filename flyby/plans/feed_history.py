@@ -272,6 +272,48 @@ def object_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def object_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object in the feed, how often and how far consecutive entries revised it.
+
+    Entries are the object's valid feed entries in document order; each entry is compared
+    with the one before it.  A revision is any change, a value appearing or vanishing
+    included.  ``max_magnitude_change`` and ``max_diameter_change_km`` are the largest
+    absolute changes between two known values (0.0 if they never change, NULL if no two
+    consecutive entries both know them).  The previous entry is found per day bucket and
+    every figure is a combinable aggregate, so an object in every document costs one
+    partial row per task.
+    """
+    measures = ["absolute_magnitude_h", "estimated_diameter_min_km", "estimated_diameter_max_km",
+                "is_potentially_hazardous", "is_sentry_object"]
+    entries = cleaned_entries(read_responses(spark, data_dir)).select(
+        "reference_id", *measures,
+        F.unix_date(utc_date("fetched_at")).alias("bucket"), FL.entry_order().alias("o"),
+    )
+    seq = previous_in_sequence(entries, "reference_id", "bucket", "o", measures)
+
+    def changed(*cols: str):
+        has_prev = F.col("prev").isNotNull()
+        differs = F.lit(False)
+        for c in cols:
+            differs = differs | ~F.col(f"prev.{c}").eqNullSafe(F.col(c))
+        return F.count_if(has_prev & differs)
+
+    def largest_change(c: str):
+        return F.max(F.abs(F.col(c) - F.col(f"prev.{c}")))
+
+    return seq.groupBy("reference_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        changed("absolute_magnitude_h").alias("magnitude_revisions"),
+        largest_change("absolute_magnitude_h").alias("max_magnitude_change"),
+        changed("estimated_diameter_min_km", "estimated_diameter_max_km").alias("diameter_revisions"),
+        F.greatest(
+            largest_change("estimated_diameter_min_km"), largest_change("estimated_diameter_max_km")
+        ).alias("max_diameter_change_km"),
+        changed("is_potentially_hazardous").alias("hazard_flag_changes"),
+        changed("is_sentry_object").alias("sentry_flag_changes"),
+    )
+
+
 # --- responses ---------------------------------------------------------------------------
 
 

@@ -196,3 +196,88 @@ def test_insert_new_bodies_and_append(spark, case):
         ms = a["close_approach_date_epoch"]
         secs = ms // 1000 if ms >= 0 else -((-ms) // 1000)
         assert r.close_approach_date_stamp.timestamp() == secs
+
+
+def _revision_summary_model(responses):
+    seqs = defaultdict(list)
+    for o in M.valid_objects(responses):
+        seqs[o["reference_id"]].append(o)
+
+    def largest(pairs, *fields):
+        diffs = [abs(b[f] - a[f]) for a, b in pairs for f in fields if a[f] is not None and b[f] is not None]
+        return max(diffs) if diffs else None
+
+    want = []
+    for ref, seq in seqs.items():
+        pairs = list(zip(seq, seq[1:]))
+
+        def count(*fields):
+            return sum(1 for a, b in pairs if any(a[f] != b[f] for f in fields))
+
+        want.append(dict(
+            reference_id=ref, entries=len(seq),
+            magnitude_revisions=count("absolute_magnitude_h"),
+            max_magnitude_change=largest(pairs, "absolute_magnitude_h"),
+            diameter_revisions=count("estimated_diameter_min_km", "estimated_diameter_max_km"),
+            max_diameter_change_km=largest(pairs, "estimated_diameter_min_km", "estimated_diameter_max_km"),
+            hazard_flag_changes=count("is_potentially_hazardous"),
+            sentry_flag_changes=count("is_sentry_object"),
+        ))
+    return want
+
+
+def test_object_revision_summary(spark, case):
+    d, responses = case
+    want = _revision_summary_model(responses)
+    cols = list(want[0])
+    assert spark_rows(H.object_revision_summary(spark, d), cols) == model_rows(want, cols)
+
+
+def test_object_revision_summary_counts_flag_and_size_revisions(spark, sf001, tmp_path):
+    import json
+    from datetime import timedelta
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    entry = None
+    for r in M.load_responses(sf001):
+        valid = M.valid_objects([r])
+        if valid:
+            doc = json.loads(r["payload"])
+            lists = list(doc["near_earth_objects"].values())
+            entry = lists[valid[0]["key_pos"]][valid[0]["object_pos"]]
+            break
+    # Made up for the test: one real entry re-reported in six documents, two per day,
+    # with flags toggled, the magnitude revised and the size revised once;
+    # each edit applied to the original entry, so every toggle is followed by a change back.
+    edits = [
+        {},
+        {"is_potentially_hazardous_asteroid": not entry["is_potentially_hazardous_asteroid"]},
+        {"is_sentry_object": not entry["is_sentry_object"]},
+        {"absolute_magnitude_h": 30.5},
+        {"absolute_magnitude_h": 18.25, "is_sentry_object": not entry["is_sentry_object"]},
+        {"estimated_diameter": {"kilometers": {"estimated_diameter_min": 0.5, "estimated_diameter_max": 1.75}}},
+    ]
+    base = M.load_responses(sf001)[0]["fetched_at"]
+    rows = []
+    for i, edit in enumerate(edits):
+        e = dict(entry, **edit)
+        if "estimated_diameter" in edit:
+            e["estimated_diameter"] = dict(entry["estimated_diameter"], **edit["estimated_diameter"])
+        payload = json.dumps({"element_count": 1, "near_earth_objects": {"2030-01-01": [e]}})
+        fetched = base + timedelta(hours=12 * i)
+        rows.append(dict(response_id=1000 + i, start_date=fetched.date(), fetched_at=fetched,
+                         http_status=200, payload=payload))
+    table = pa.Table.from_pylist(rows, schema=pa.schema([
+        ("response_id", pa.int64()), ("start_date", pa.date32()), ("fetched_at", pa.timestamp("us", tz="UTC")),
+        ("http_status", pa.int32()), ("payload", pa.string()),
+    ]))
+    pq.write_table(table, tmp_path / "feed_responses.parquet")
+    responses = M.load_responses(str(tmp_path))
+    want = _revision_summary_model(responses)
+    assert len(want) == 1 and want[0]["entries"] == 6
+    assert want[0]["hazard_flag_changes"] == 2 and want[0]["sentry_flag_changes"] == 4
+    assert want[0]["magnitude_revisions"] >= 2 and want[0]["diameter_revisions"] == 1
+    cols = list(want[0])
+    assert spark_rows(H.object_revision_summary(spark, str(tmp_path)), cols) == model_rows(want, cols)
