@@ -159,6 +159,25 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
+    def sizes(self, table: str) -> DataFrame:
+        """Rows per load of ``table``: ``(batch, rows)``, the base tables counting as load 0.
+
+        Dimension tables hold one full snapshot per load, facts one folder of new rows per
+        load.  Counts need no column data, so they read Parquet footers only.
+        """
+        column = "batch" if table == APPROACHES else "version"
+        parts = []
+        base = self._base(table)
+        if base is not None and 0 not in self.partitions(table, column):
+            parts.append(base.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(0).alias("batch"), "rows"))
+        if self.partitions(table, column):
+            stored = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+            parts.append(stored.groupBy(F.col(column).cast("int").alias("batch")).agg(F.count(F.lit(1)).alias("rows")))
+        out = self.spark.createDataFrame([], "batch int, rows long")
+        for p in parts:
+            out = out.unionByName(p)
+        return out
+
     # -- writes --------------------------------------------------------------------------
 
     def write_objects(self, df: DataFrame, batch: int) -> None:
