@@ -148,7 +148,7 @@ class TableStore:
         if base is not None:
             parts.append(base.select(*APPROACH_COLUMNS))
         if [b for b in self.partitions(APPROACHES, "batch") if b != except_batch]:
-            df = self.spark.read.option("basePath", self.path(APPROACHES)).parquet(self.path(APPROACHES))
+            df = self._approach_batches()
             if except_batch is not None:
                 df = df.where(F.col("batch") != F.lit(except_batch))
             parts.append(df.select(*APPROACH_COLUMNS))
@@ -159,6 +159,15 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
+    def _approach_batches(self) -> DataFrame:
+        # Declared columns: a load that appended nothing leaves a folder without data files,
+        # from which no schema can be inferred.
+        return (
+            self.spark.read.schema(_approaches_schema() + ", batch int, approach_year int")
+            .option("basePath", self.path(APPROACHES))
+            .parquet(self.path(APPROACHES))
+        )
+
     def sizes(self, table: str) -> DataFrame:
         """Rows per load of ``table``: ``(batch, rows)``, the base tables counting as load 0.
 
@@ -171,7 +180,10 @@ class TableStore:
         if base is not None and 0 not in self.partitions(table, column):
             parts.append(base.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(0).alias("batch"), "rows"))
         if self.partitions(table, column):
-            stored = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+            if table == APPROACHES:
+                stored = self._approach_batches()
+            else:
+                stored = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
             parts.append(stored.groupBy(F.col(column).cast("int").alias("batch")).agg(F.count(F.lit(1)).alias("rows")))
         out = self.spark.createDataFrame([], "batch int, rows long")
         for p in parts:
