@@ -252,10 +252,13 @@ def flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's version history from the feed, valid between fetch times."""
     attrs = keyed.ATTRIBUTES
+    shared_dir(spark)
+    # Checkpointed: the lookups below read the entries several times, and parsing the
+    # documents is the expensive part.
     entries = cleaned_entries(read_responses(spark, data_dir)).select(
         "reference_id", *attrs, "fetched_at",
         F.unix_date(utc_date("fetched_at")).alias("bucket"), FL.entry_order().alias("o"),
-    )
+    ).checkpoint()
     seq = previous_in_sequence(entries, "reference_id", "bucket", "o", attrs)
     same = F.lit(True)
     for a in attrs:
@@ -285,10 +288,11 @@ def object_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = ["absolute_magnitude_h", "estimated_diameter_min_km", "estimated_diameter_max_km",
                 "is_potentially_hazardous", "is_sentry_object"]
+    shared_dir(spark)
     entries = cleaned_entries(read_responses(spark, data_dir)).select(
         "reference_id", *measures,
         F.unix_date(utc_date("fetched_at")).alias("bucket"), FL.entry_order().alias("o"),
-    )
+    ).checkpoint()
     seq = previous_in_sequence(entries, "reference_id", "bucket", "o", measures)
 
     def changed(*cols: str):
