@@ -1,19 +1,13 @@
-"""Connected components of nodes that share keys, by iterative min-label propagation.
-
-Nodes are linked when they share a key (for objects: an equal cleaned name or an equal
-page link).  Instead of materialising every pair of nodes of a key -- quadratic in the
-size of a popular key -- the graph stays bipartite (node -- key) and labels flow through
-keys:
-
-1. every node starts with its own id as label;
-2. each key takes the smallest label of its nodes (a combinable ``min`` aggregate);
-3. each node takes the smallest label of its keys, or keeps its own if smaller;
-4. repeat until no label changes.
-
-Each round is two shuffles of the edge list, and the number of rounds is bounded by the
-longest shortest path in the graph.  Labels are checkpointed to the shared folder every
-few rounds so the lineage does not grow with the rounds.  Keys held by a single node link
-nothing and are dropped before the first round.
+"""Connected components of a graph, by alternating star contractions.
+
+The edge list is rewritten until every component is a star around its smallest node.  Each round
+links every node's larger neighbours to the smallest node it knows, then every node's smaller
+neighbours to the smallest of them.  No pair of nodes is ever made that isn't the rewrite of an
+existing edge, so the list doesn't grow, and paths shorten by a constant factor each round: a chain
+of a million links takes some twenty rounds.  Minima are combinable aggregates, and each round is
+checkpointed to the shared folder, so neither a popular node nor a lost executor is a problem.
+
+Nodes that share keys are linked through the smallest node of each key rather than pairwise.
 """
 
 from __future__ import annotations
@@ -21,38 +15,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
+
+def _to_smallest(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (node, other) with the smallest node that each node knows, itself included."""
+    low = pairs.groupBy("node").agg(F.min("other").alias("low"))
+    return pairs.join(low.withColumn("low", F.least("node", "low")), "node")
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Count and checksum of the edges: equal for equal lists, in any order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node that is linked to another one.
+
+    ``component`` is the smallest node that links reach, itself included.  Nulls and links of a node
+    with itself are left out, so nodes without other links do not appear.
+    """
+    greater, less = F.greatest(a, b).alias("node"), F.least(a, b).alias("other")
+    # Nulls are dropped first: greatest() would return the other side.
+    edges = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).select(greater, less)
+    edges = edges.distinct().checkpoint()
+    before = _signature(edges)
+    while before[0]:
+        both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = _to_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
+        small = _to_smallest(large.distinct())
+        moved = F.explode(F.array("node", "other")).alias("node")
+        edges = small.select(moved, F.col("low").alias("other")).where("node != other").distinct().checkpoint()
+        now = _signature(edges)
+        if now == before:
+            break
+        before = now
+    stars = edges.select("node", F.col("other").alias("component"))
+    return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """``(node, component)`` for every node with at least one shared key.
+    """``(node, component)`` for every node that shares a key with another one.
 
     ``component`` is the smallest node id of the component.  Nodes whose keys are all
     unshared do not appear.
     """
-    e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).where(
-        F.col("node").isNotNull() & F.col("key").isNotNull()
-    ).distinct()
-    shared = e.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    e = e.join(shared, "key", "left_semi").checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        key_labels = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = e.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.coalesce("offer", F.col("label")) < F.col("label")).alias("moved"),
-        )
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        changed = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    held = edges.select(F.col(node).alias("a"), F.col(key).alias("key")).where("a IS NOT NULL AND key IS NOT NULL")
+    first = held.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("top")).where("b < top").drop("top")
+    return linked_components(held.join(first, "key"))
 
 
 def component_groups(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
