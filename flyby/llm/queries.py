@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flyby.llm import byte_bpe, credentials, line_windows, packing, sharding, toxicity, url_rules
+from flyby.llm import byte_bpe, credentials, line_windows, packing, permutation_index, sharding, toxicity, url_rules
+from flyby.llm.vector_links import link_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that repeat earlier ones."""
     return line_windows.remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links with a cosine of 0.95 or more, and the groups they form."""
+    return link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth id."""
+    return permutation_index.nearest_vectors(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
