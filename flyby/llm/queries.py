@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from flyby.llm import byte_bpe, credentials, line_windows, packing, permutation_index, sharding, toxicity, url_rules
+from flyby.llm.shingle_join import similar_documents as join_similar
 from flyby.llm.vector_links import link_vectors
 
 
@@ -62,3 +63,8 @@ def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth id."""
     return permutation_index.nearest_vectors(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents: groups linked by a shingle similarity of 0.8 or more."""
+    return join_similar(_table(spark, data_dir, "documents"))
