@@ -124,7 +124,7 @@ def _crossing(rows: DataFrame, similarity: float) -> DataFrame:
         cuts = np.flatnonzero((word[1:] != word[:-1]) | (chunk[1:] != chunk[:-1])) + 1
         bits, out = table.column("bits").combine_chunks(), []
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-            sketch = bits.slice(start, end - start).flatten().to_numpy().reshape(end - start, -1)
+            sketch = bits.slice(start, end - start).flatten().to_numpy().view("u8").reshape(end - start, -1)
             for i in np.flatnonzero(left[start:end]) + start:
                 other = np.flatnonzero(right[start:end] & (ids[start:end] > ids[i]) & (component[start:end] != component[i]))
                 differing = np.bitwise_count(sketch[other] ^ sketch[i - start]).sum(axis=1)
