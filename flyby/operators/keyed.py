@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from flyby.functions.time import epoch_ms_to_instant
 from flyby.operators.flatten import APPROACH_ORDER, ENTRY_ORDER, OBJECT_FIELDS
-from flyby.operators.joins import bounded_broadcast
 from flyby.operators.sequences import number_in_order
 from flyby.sources.store import stored_order
 from flyby.sources.tables import APPROACH_COLUMNS
@@ -92,7 +91,7 @@ def insert_new_bodies(bodies: DataFrame, approaches: DataFrame) -> DataFrame:
 
 def body_ids(bodies: DataFrame) -> DataFrame:
     """Name to id map, one id per name (the lowest, should a name be stored twice)."""
-    return bounded_broadcast(bodies.groupBy("body").agg(F.min("id").cast("int").alias("body_id")))
+    return bodies.groupBy("body").agg(F.min("id").cast("int").alias("body_id"))
 
 
 def new_approach_rows(approaches: DataFrame, bodies: DataFrame, feed_approaches: DataFrame) -> DataFrame:

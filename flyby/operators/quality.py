@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.operators.joins import bounded_broadcast
 from flyby.sources.tables import APPROACH_COLUMNS, read_approaches, read_bodies, read_objects
 
 CHECK_UNIQUE_KEYS_SQL = """
@@ -72,9 +71,7 @@ WHERE (c.reference_id IS NOT NULL AND n.reference_id IS NULL)
 def check_foreign_keys_from(objects: DataFrame, approaches: DataFrame, bodies: DataFrame) -> DataFrame:
     """Approaches whose non-NULL object or body reference matches no stored row."""
     known_objects = objects.select("reference_id").distinct().withColumn("has_object", F.lit(True))
-    known_bodies = bounded_broadcast(
-        bodies.select(F.col("id").alias("body_id")).distinct().withColumn("has_body", F.lit(True))
-    )
+    known_bodies = bodies.select(F.col("id").alias("body_id")).distinct().withColumn("has_body", F.lit(True))
     flagged = (
         approaches.select("id", "reference_id", "orbiting_body")
         .join(known_objects, "reference_id", "left")

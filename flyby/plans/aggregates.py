@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from flyby.functions.params import utc_instant
 from flyby.functions.time import utc_date, utc_year
-from flyby.operators.joins import bounded_broadcast
 from flyby.sources.tables import read_approaches, read_bodies, read_objects
 
 APPROACH_KEY = ["reference_id", "close_approach_date_stamp", "orbiting_body"]
@@ -47,7 +46,7 @@ GROUP BY o.body
 
 
 def approach_stats_by_body_from(approaches: DataFrame, bodies: DataFrame) -> DataFrame:
-    b = bounded_broadcast(bodies.select(F.col("id").alias("body_id"), "body"))
+    b = bodies.select(F.col("id").alias("body_id"), "body")
     return (
         approaches.join(b, F.col("orbiting_body") == F.col("body_id"), "inner")
         .groupBy("body")

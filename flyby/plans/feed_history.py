@@ -340,7 +340,7 @@ def response_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.groupBy(utc_date("fetched_at").alias("fetch_date"), "http_status").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("is_feed"), F.lit(1))).alias("feed_documents"),
-        F.count(F.when(F.col("is_empty"), F.lit(1))).alias("empty"),
+        F.count_if(F.col("is_empty") | F.col("payload").rlike(r"^\s*$")).alias("empty"),
     )
 
 

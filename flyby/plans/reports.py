@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from flyby.functions.params import utc_instant
 from flyby.functions.time import utc_wall_clock, utc_year
 from flyby.functions.units import km_to_au, km_to_lunar, km_to_miles, kms_to_kmh, kms_to_mph
-from flyby.operators.joins import bounded_broadcast
 from flyby.sources.tables import (
     APPROACH_COLUMNS,
     OBJECT_COLUMNS,
@@ -29,7 +28,7 @@ from flyby.sources.tables import (
 
 
 def _bodies(bodies: DataFrame) -> DataFrame:
-    return bounded_broadcast(bodies.select(F.col("id").alias("body_id"), "body"))
+    return bodies.select(F.col("id").alias("body_id"), "body")
 
 
 # --- every approach with its object and body -------------------------------------------

@@ -2,7 +2,7 @@
 
 All of these are aggregates that Spark combines map-side: quantile sketches
 (``percentile_approx``, a Greenwald-Khanna summary) refined by an exact rank count of a
-few candidates, HyperLogLog sketches and Bernoulli sampling.  Their memory per group is
+few candidates, theta sketches and Bernoulli sampling.  Their memory per group is
 fixed by the accuracy, not by the data size.
 """
 
@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.functions.time import utc_year
-from flyby.operators.joins import bounded_broadcast
 from flyby.sources.tables import APPROACH_COLUMNS, read_approaches
 
 # Accuracy of percentile_approx: the rank error is at most n / QUANTILE_ACCURACY, far
 # inside a 1 % rank bound.
 QUANTILE_ACCURACY = 10_000
-# Below this sketch estimate a year's distinct objects are counted exactly; HyperLogLog
-# error at small counts is an absolute one or two objects, which matters only there.
-EXACT_DISTINCT_BELOW = 1_000
 
 
 def rank_checked_quantiles(df: DataFrame, group: str, value: str, qs: list[float]) -> DataFrame:
@@ -36,7 +32,6 @@ def rank_checked_quantiles(df: DataFrame, group: str, value: str, qs: list[float
     of the two is kept.
     """
     cands = df.groupBy(group).agg(F.percentile_approx(value, qs, QUANTILE_ACCURACY).alias("c"))
-    cands = bounded_broadcast(cands)
     v = F.col(value)
     aggs = [F.count(F.lit(1)).alias("n"), F.first("c").alias("c")]
     for i in range(len(qs)):
@@ -83,33 +78,13 @@ def miss_distance_median_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def distinct_objects_approx_from(approaches: DataFrame) -> DataFrame:
     """Per UTC year: exact row count and an estimate of distinct objects.
 
-    The estimate is a HyperLogLog++ sketch at 1 % relative standard deviation.  Years
-    whose estimate is small are recounted exactly (a second, narrow aggregate restricted
-    to those years), so small counts are exact and large ones within a few percent.
+    A theta sketch keeps up to ``2 ** 14`` hashes: it is exact below that and has a relative standard
+    error of 0.8 % beyond.
     """
-    rows = approaches.where(F.col("close_approach_date_stamp").isNotNull()).withColumn(
-        "year", utc_year("close_approach_date_stamp")
-    )
-    sketched = rows.groupBy("year").agg(
+    rows = approaches.where(F.col("close_approach_date_stamp").isNotNull())
+    return rows.groupBy(utc_year("close_approach_date_stamp").alias("year")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("reference_id", 0.01).alias("estimate"),
-    )
-    small_years = sketched.where(F.col("estimate") < EXACT_DISTINCT_BELOW).select("year")
-    exact = (
-        rows.join(bounded_broadcast(small_years), "year", "left_semi")
-        .where(F.col("reference_id").isNotNull())
-        .select("year", "reference_id")
-        .distinct()
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketched.join(exact, "year", "left").select(
-        "year",
-        "row_count",
-        F.when(F.col("estimate") < EXACT_DISTINCT_BELOW, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("long")
-        .alias("objects"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("reference_id", 14)), F.lit(0)).cast("long").alias("objects"),
     )
 
 

@@ -22,7 +22,7 @@ document (a few hundred kB) at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.functions import json_types as J
@@ -39,9 +39,18 @@ def _lists(m: Column) -> Column:
     return F.map_values(m)
 
 
+def keep_last_repeated_key() -> None:
+    """Let the active session parse objects that repeat a key, keeping the last value.
+
+    By default Spark rejects a whole document for one repeated key in one entry.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_payload(payload: Column | str = "payload") -> dict[str, Column]:
     """Column expressions describing a payload: is_json, is_object_with_keys, is_feed, ..."""
     p = F.col(payload) if isinstance(payload, str) else payload
+    keep_last_repeated_key()
     doc = F.try_parse_json(p)
     env = F.from_json(p, ENVELOPE)
     neo = env.getField("near_earth_objects")
@@ -59,10 +68,10 @@ def parse_payload(payload: Column | str = "payload") -> dict[str, Column]:
         "is_json": is_json,
         # A JSON object holding at least one key: what the raw archive keeps.
         "is_object_with_keys": F.coalesce(F.size(top) > 0, F.lit(False)),
-        # NULL, blank, or the JSON values null, {} and []: nothing to process.
+        # NULL, no text, or the JSON values null, {} and []: nothing to process.
         "is_empty": (
             p.isNull()
-            | (F.trim(p) == F.lit(""))
+            | (p == F.lit(""))
             | F.coalesce(F.is_variant_null(doc), F.lit(False))
             | F.coalesce(F.size(top) == 0, F.lit(False))
             | F.coalesce(F.size(F.try_variant_get(doc, "$", "array<variant>")) == 0, F.lit(False))

@@ -9,8 +9,9 @@ Layout below a store root::
 
 Overwriting a Parquet folder that the same plan reads deletes the data before the read
 finishes, so a dimension is never rewritten in place: load ``b`` reads the newest
-snapshot older than ``b`` and writes ``version=b``.  If the write fails, the previous
-snapshot is still the newest.  Facts are appended as folder ``batch=b``, written in
+snapshot older than ``b`` and writes ``version=b``.  Only finished writes count, which Spark
+marks with a ``_SUCCESS`` file: if one fails, the previous snapshot is still the newest and
+none of its facts are read.  Facts are appended as folder ``batch=b``, written in
 overwrite mode, so a retried load replaces its own rows instead of adding them twice,
 while a new load still appends.  Partitioning facts by UTC year lets time-range
 queries prune files.
@@ -98,14 +99,15 @@ class TableStore:
         return p.getFileSystem(conf), p
 
     def partitions(self, table: str, column: str) -> list[int]:
-        """Committed partition values ``column=<n>`` directly below ``table``."""
+        """Values of the finished folders ``column=<n>`` directly below ``table``."""
         fs, p = self._fs(self.path(table))
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{column}="):
+            done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith(f"{column}=") and fs.exists(done):
                 found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
@@ -147,11 +149,9 @@ class TableStore:
         base = self._base(APPROACHES)
         if base is not None:
             parts.append(base.select(*APPROACH_COLUMNS))
-        if [b for b in self.partitions(APPROACHES, "batch") if b != except_batch]:
-            df = self._approach_batches()
-            if except_batch is not None:
-                df = df.where(F.col("batch") != F.lit(except_batch))
-            parts.append(df.select(*APPROACH_COLUMNS))
+        batches = [b for b in self.partitions(APPROACHES, "batch") if b != except_batch]
+        if batches:
+            parts.append(self._approach_batches(batches).select(*APPROACH_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], _approaches_schema())
         out = parts[0]
@@ -159,13 +159,13 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def _approach_batches(self) -> DataFrame:
+    def _approach_batches(self, batches: list[int]) -> DataFrame:
         # Declared columns: a load that appended nothing leaves a folder without data files,
         # from which no schema can be inferred.
         return (
             self.spark.read.schema(_approaches_schema() + ", batch int, approach_year int")
             .option("basePath", self.path(APPROACHES))
-            .parquet(self.path(APPROACHES))
+            .parquet(*(f"{self.path(APPROACHES)}/batch={b}" for b in batches))
         )
 
     def sizes(self, table: str) -> DataFrame:
@@ -179,11 +179,13 @@ class TableStore:
         base = self._base(table)
         if base is not None and 0 not in self.partitions(table, column):
             parts.append(base.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(0).alias("batch"), "rows"))
-        if self.partitions(table, column):
+        finished = self.partitions(table, column)
+        if finished:
             if table == APPROACHES:
-                stored = self._approach_batches()
+                stored = self._approach_batches(finished)
             else:
-                stored = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+                folders = [f"{self.path(table)}/version={v}" for v in finished]
+                stored = self.spark.read.option("basePath", self.path(table)).parquet(*folders)
             parts.append(stored.groupBy(F.col(column).cast("int").alias("batch")).agg(F.count(F.lit(1)).alias("rows")))
         out = self.spark.createDataFrame([], "batch int, rows long")
         for p in parts:
@@ -204,13 +206,14 @@ class TableStore:
         """Append ``df`` as folder ``batch=<batch>``; a rerun of the batch replaces all of it.
 
         The batch folder is overwritten as a whole, so a retry also drops year partitions
-        that only a failed earlier attempt had written.
+        that only a failed earlier attempt had written.  Rows are dealt to tasks by ranges of
+        year, time and id, so many tasks write a load that falls into a single year.
         """
         rows = df.select(*APPROACH_COLUMNS).withColumn("approach_year", utc_year("close_approach_date_stamp"))
         with micros_timestamps(self.spark):
             (
-                rows.repartition("approach_year")
-                .sortWithinPartitions("close_approach_date_stamp")
+                rows.repartitionByRange("approach_year", "close_approach_date_stamp", "id")
+                .sortWithinPartitions("approach_year", "close_approach_date_stamp")
                 .write.mode("overwrite")
                 .partitionBy("approach_year")
                 .parquet(f"{self.path(APPROACHES)}/batch={batch}")
@@ -220,7 +223,8 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{self.path(QUARANTINE)}/batch={batch}")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path(QUARANTINE)).parquet(self.path(QUARANTINE))
+        folders = [f"{self.path(QUARANTINE)}/batch={b}" for b in self.partitions(QUARANTINE, "batch")]
+        return self.spark.read.option("basePath", self.path(QUARANTINE)).parquet(*folders)
 
     # -- catalog -------------------------------------------------------------------------
 
@@ -248,8 +252,7 @@ class TableStore:
         elif self.base:
             sources[BODIES] = [scan(f"{self.base}/{BODIES}.parquet")]
         facts = [scan(f"{self.base}/{APPROACHES}.parquet")] if self.base else []
-        if self.partitions(APPROACHES, "batch"):
-            facts.append(scan(self.path(APPROACHES)))
+        facts += [scan(f"{self.path(APPROACHES)}/batch={b}") for b in self.partitions(APPROACHES, "batch")]
         if facts:
             sources[APPROACHES] = facts
         columns = {OBJECTS: OBJECT_COLUMNS, BODIES: BODY_COLUMNS, APPROACHES: APPROACH_COLUMNS}
