@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flyby.functions.time import utc_year
 from flyby.functions.units import LUNAR_DISTANCE_KM
 from flyby.operators.components import component_groups
-from flyby.sources.tables import read_approaches, read_objects
+from flyby.sources.tables import read_approaches, read_objects, read_orbit_solutions
 
 # --- likely duplicate objects ------------------------------------------------------------
 
@@ -307,3 +307,56 @@ def approach_energy_ranking_from(objects: DataFrame, approaches: DataFrame, k: i
 
 def approach_energy_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return approach_energy_ranking_from(read_objects(spark, data_dir), read_approaches(spark, data_dir), k)
+
+
+# --- orbits --------------------------------------------------------------------------------
+
+# Limits of the hazard definition: orbit distance in astronomical units, and magnitude.
+HAZARD_MOID_AU = 0.05
+HAZARD_MAGNITUDE = 22.0
+
+ORBIT_HAZARD_METRICS_SQL = """
+WITH latest AS (
+  SELECT * FROM orbit_solutions WHERE computed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY reference_id ORDER BY computed_at DESC, solution_id DESC) = 1
+), judged AS (
+  SELECT n.reference_id, l.solution_id, l.earth_moid_au,
+         l.semi_major_axis_au * (1 - l.eccentricity) AS perihelion_au,
+         l.semi_major_axis_au * (1 + l.eccentricity) AS aphelion_au,
+         l.earth_moid_au <= 0.05 AND n.absolute_magnitude_h <= 22 AS expected_hazardous,
+         n.is_potentially_hazardous
+  FROM near_earth_objects n LEFT JOIN latest l USING (reference_id)
+)
+SELECT reference_id, solution_id, earth_moid_au, perihelion_au, aphelion_au, expected_hazardous,
+       expected_hazardous = is_potentially_hazardous AS flag_agrees
+FROM judged
+"""
+
+
+def orbit_hazard_metrics_from(objects: DataFrame, solutions: DataFrame) -> DataFrame:
+    """Per stored object the orbit of its latest solution, and whether its hazard flag fits.
+
+    The latest solution is the one computed last, ties going to the highest id.  An object is
+    expected to be hazardous when its orbit comes close to Earth's and it is bright enough; one
+    known value beyond its limit rules that out, otherwise a missing one leaves it open.
+    """
+    orbit = ["solution_id", "earth_moid_au", "semi_major_axis_au", "eccentricity"]
+    dated = solutions.where("computed_at IS NOT NULL AND reference_id IS NOT NULL")
+    latest = dated.groupBy("reference_id").agg(F.max_by(F.struct(*orbit), F.struct("computed_at", "solution_id")).alias("orbit"))
+    axis, eccentricity = F.col("orbit.semi_major_axis_au"), F.col("orbit.eccentricity")
+    close = F.col("orbit.earth_moid_au") <= HAZARD_MOID_AU
+    expected = close & (F.col("absolute_magnitude_h") <= HAZARD_MAGNITUDE)
+    return objects.join(latest, "reference_id", "left").select(
+        "reference_id",
+        "orbit.solution_id",
+        "orbit.earth_moid_au",
+        (axis * (1 - eccentricity)).alias("perihelion_au"),
+        (axis * (1 + eccentricity)).alias("aphelion_au"),
+        expected.alias("expected_hazardous"),
+        (expected == F.col("is_potentially_hazardous")).alias("flag_agrees"),
+    )
+
+
+def orbit_hazard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orbit distances of every stored object, and a check of its hazard flag against them."""
+    return orbit_hazard_metrics_from(read_objects(spark, data_dir), read_orbit_solutions(spark, data_dir))

@@ -28,6 +28,15 @@ APPROACH_COLUMNS = [
     "orbiting_body",
 ]
 BODY_COLUMNS = ["id", "body"]
+ORBIT_COLUMNS = [
+    "solution_id",
+    "reference_id",
+    "computed_at",
+    "semi_major_axis_au",
+    "eccentricity",
+    "inclination_deg",
+    "earth_moid_au",
+]
 RESPONSE_COLUMNS = ["response_id", "start_date", "fetched_at", "http_status", "payload"]
 
 
@@ -50,6 +59,11 @@ def read_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, "orbiting_bodies")).select(*BODY_COLUMNS)
 
 
+def read_orbit_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``orbit_solutions``: published orbit solutions, several per object."""
+    return spark.read.parquet(_path(data_dir, "orbit_solutions")).select(*ORBIT_COLUMNS)
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """``feed_responses``: raw HTTP responses of the feed service, payloads verbatim."""
     return spark.read.parquet(_path(data_dir, "feed_responses")).select(*RESPONSE_COLUMNS)

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["feed_responses", "near_earth_objects", "close_approaches", "orbiting_bodies"]
+TABLES = ["feed_responses", "near_earth_objects", "close_approaches", "orbiting_bodies", "orbit_solutions"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -38,6 +38,7 @@ CASES = [
     (quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (quality.dedupe_approaches, quality.DEDUPE_APPROACHES_SQL),
     (models.approach_energy_ranking, models.APPROACH_ENERGY_RANKING_SQL),
+    (models.orbit_hazard_metrics, models.ORBIT_HAZARD_METRICS_SQL),
 ]
 
 
