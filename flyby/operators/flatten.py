@@ -65,12 +65,14 @@ def explode_entries(responses: DataFrame) -> DataFrame:
     key_pos, object_pos and the entry as ``VARIANT``.
     """
     parsed = responses if "neo" in responses.columns else parse_responses(responses)
-    docs = parsed.where("is_feed")
-    by_key = docs.select(
+    # ``neo`` is NULL for anything but a feed document, and exploding a NULL list gives no rows.  A
+    # filter on ``is_feed``, or the one that Spark derives from a plain explode, would be pushed below
+    # the parser and parse every payload a second time.
+    by_key = parsed.select(
         "response_id",
         "fetched_at",
         "start_date",
-        F.posexplode("neo").alias("key_pos", "date_key", "entries"),
+        F.posexplode_outer("neo").alias("key_pos", "date_key", "entries"),
     )
     return by_key.select(
         "response_id",
@@ -147,7 +149,7 @@ def flatten_objects(responses: DataFrame) -> DataFrame:
 
 
 def validate_objects(responses: DataFrame) -> DataFrame:
-    """Every invalid object entry with the sorted names of its failing fields."""
+    """Every invalid object entry with the sorted names of its failing fields and its JSON text."""
     return (
         checked_entries(responses)
         .where(~F.col("valid"))
@@ -158,6 +160,7 @@ def validate_objects(responses: DataFrame) -> DataFrame:
             F.when(J.is_string(F.col("entry"), "$.neo_reference_id"),
                    F.try_variant_get("entry", "$.neo_reference_id", "string")).alias("neo_reference_id"),
             "reasons",
+            F.to_json("entry").alias("raw"),
         )
     )
 
@@ -237,7 +240,7 @@ def flatten_approaches(responses: DataFrame) -> DataFrame:
 
 
 def validate_approaches(responses: DataFrame) -> DataFrame:
-    """Every invalid approach of a valid entry with the sorted names of its failing fields."""
+    """Every invalid approach of a valid entry with its failing fields' sorted names and its JSON text."""
     return (
         checked_approaches(valid_entries(responses))
         .where(~F.col("approach_valid"))
@@ -248,5 +251,6 @@ def validate_approaches(responses: DataFrame) -> DataFrame:
             "approach_pos",
             "reference_id",
             F.col("approach_reasons").alias("reasons"),
+            F.to_json("approach").alias("raw"),
         )
     )

@@ -50,8 +50,16 @@ def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.flatten_objects(read_responses(spark, data_dir))
 
 
+def _quarantined(spark: SparkSession, data_dir: str, job: str, rejected: DataFrame) -> DataFrame:
+    """Write ``rejected`` to the quarantine of a new store and list it without the raw text."""
+    store = _store(spark, data_dir, job)
+    store.write_quarantine(rejected, 1)
+    return store.quarantine().select(*[c for c in rejected.columns if c != "raw"])
+
+
 def validate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FL.validate_objects(read_responses(spark, data_dir))
+    """Quarantine every invalid object entry, its approaches included, and list why it failed."""
+    return _quarantined(spark, data_dir, "validate-objects", FL.validate_objects(read_responses(spark, data_dir)))
 
 
 def explode_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +71,9 @@ def flatten_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FL.validate_approaches(read_responses(spark, data_dir))
+    """Quarantine every invalid approach of a valid entry and list why it failed."""
+    rejected = FL.validate_approaches(read_responses(spark, data_dir))
+    return _quarantined(spark, data_dir, "validate-approaches", rejected)
 
 
 # --- names -------------------------------------------------------------------------------
@@ -192,10 +202,11 @@ def new_objects_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an object's hazard or sentry flag, starting from the stored value."""
+    shared_dir(spark)
     entries = FL.valid_entries(read_responses(spark, data_dir)).select(
         "reference_id", "response_id", "fetched_at", "key_pos", "object_pos",
         "is_potentially_hazardous", "is_sentry_object",
-    )
+    ).checkpoint()
     order_type = "struct<source:int,fetched_at:timestamp,response_id:bigint,key_pos:int,object_pos:int>"
     fed = entries.withColumns(
         {
@@ -326,8 +337,9 @@ def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     late = read_responses(spark, data_dir).withColumn(
         "lag_days", F.datediff(utc_date("fetched_at"), F.col("start_date"))
     ).where(F.col("lag_days") > 1)
-    parsed = feed.parse_responses(late).select("response_id", "start_date", "fetched_at", "lag_days", "is_feed")
-    counts = FL.valid_approaches(late).groupBy("response_id").agg(F.count(F.lit(1)).alias("approaches"))
+    shared_dir(spark)
+    parsed = feed.parse_responses(late).drop("payload").checkpoint()
+    counts = FL.valid_approaches(parsed).groupBy("response_id").agg(F.count(F.lit(1)).alias("approaches"))
     return parsed.join(counts, "response_id", "left").select(
         "response_id", "start_date", "fetched_at", F.col("lag_days").cast("int").alias("lag_days"), "is_feed",
         F.when(F.col("is_feed"), F.coalesce("approaches", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("approaches"),
@@ -377,7 +389,10 @@ def latest_feed_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approach_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed approaches whose velocity or miss distance changed between documents."""
-    a = FL.valid_approaches(read_responses(spark, data_dir))
+    shared_dir(spark)
+    a = FL.valid_approaches(read_responses(spark, data_dir)).select(
+        *FL.APPROACH_ORDER, *APPROACH_KEY, "relative_velocity_kms", "miss_distance_km"
+    ).checkpoint()
     pair = F.struct("relative_velocity_kms", "miss_distance_km")
     per_version = a.groupBy(*APPROACH_KEY, "relative_velocity_kms", "miss_distance_km").agg(
         F.min(FL.approach_order()).alias("first_o"), F.max(FL.approach_order()).alias("last_o")

@@ -33,6 +33,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flyby-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system ``path`` names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def local_path(uri: str) -> str:
     """A ``file:`` URI as a plain path, for Python code reading or writing files directly.
 
