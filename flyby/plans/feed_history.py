@@ -414,3 +414,37 @@ def approach_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l.relative_velocity_kms").alias("last_velocity_kms"),
         F.col("l.miss_distance_km").alias("last_miss_distance_km"),
     )
+
+
+def distance_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reported miss distances are from the last report, by whole days left to the approach.
+
+    Equal reports of an approach on the same day are counted before the join with its final distance,
+    so an approach in every document costs few rows.
+    """
+    shared_dir(spark)
+    # Milliseconds left, rounded down, then whole days, rounded down: integers throughout.
+    left = F.col("close_approach_date_epoch") + F.expr("(-unix_micros(fetched_at) - pmod(-unix_micros(fetched_at), 1000)) div 1000")
+    reports = (
+        FL.valid_approaches(read_responses(spark, data_dir))
+        .withColumn("left", left)
+        .withColumn("lead_days", F.expr("(left - pmod(left, 86400000)) div 86400000").cast("int"))
+        .groupBy(*APPROACH_KEY, "lead_days", "miss_distance_km")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(FL.approach_order()).alias("last"))
+        .checkpoint()
+    )
+    final = reports.groupBy(*APPROACH_KEY).agg(F.max_by("miss_distance_km", "last").alias("final_km"))
+    error = F.abs(F.col("miss_distance_km") - F.col("final_km"))
+    per_approach = reports.join(final, APPROACH_KEY).groupBy("lead_days", *APPROACH_KEY).agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(error > 0, F.col("n")).otherwise(0)).alias("off"),
+        F.sum(error * F.col("n")).alias("sum_km"),
+        F.max(error).alias("max_km"),
+    )
+    return per_approach.groupBy("lead_days").agg(
+        F.sum("n").alias("reports"),
+        F.count(F.lit(1)).alias("approaches"),
+        F.sum("off").alias("off_final"),
+        (F.sum("sum_km") / F.sum("n")).alias("mean_error_km"),
+        F.max("max_km").alias("max_error_km"),
+    )

@@ -284,3 +284,27 @@ def _approaches_schema() -> str:
         "id bigint, reference_id bigint, close_approach_date_stamp timestamp, "
         "relative_velocity_kms double, miss_distance_km double, orbiting_body int"
     )
+
+
+def create_missing_tables(spark: SparkSession, namespace: str) -> DataFrame:
+    """Create the namespace and whichever of the three tables it lacks; existing ones keep their rows.
+
+    Returns one row per column: table_name, position, column_name, data_type and the table's rows.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    found = None
+    for table, columns in (
+        (OBJECTS, _objects_schema()), (APPROACHES, _approaches_schema()), (BODIES, "id int, body string")
+    ):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({columns}) USING parquet")
+        stored = spark.table(f"{namespace}.{table}")
+        fields = F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString().upper()).alias("data_type"))
+            for i, f in enumerate(stored.schema, 1)
+        ])
+        described = stored.agg(F.count(F.lit(1)).alias("table_rows")).select(
+            F.lit(table).alias("table_name"), F.inline(fields), "table_rows"
+        )
+        found = described if found is None else found.unionByName(described)
+    return found

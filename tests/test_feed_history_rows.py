@@ -1,8 +1,11 @@
 """Rows of the feed-history jobs, of the archive and of a fetched load, against the plain-Python rules."""
 
+import json
+import math
 import os
+import uuid
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -10,7 +13,7 @@ from flyby.plans import feed_history as H
 from flyby.plans import load as L
 from flyby.session import local_path, run_folder
 from flyby.sources.archive import read_archive, write_archive
-from flyby.sources.store import TableStore
+from flyby.sources.store import TableStore, create_missing_tables
 from tests import feed_model as M
 from tests.test_feed_queries import case, model_rows, spark_rows
 
@@ -163,3 +166,49 @@ def test_fetched_range_is_requested_once_and_loaded(spark, sf0001, tmp_path):
     assert sorted(r.outcome for r in loads[0]) == ["loaded", "skipped"]
     assert store.approaches().count() == len(M.valid_approaches([with_feed])) > 0
     assert [r.payload for r in read_archive(spark, f"{root}/archive").collect()] == [with_feed["payload"]]
+
+
+def test_repeated_requests_load_in_order_of_date_and_attempt(spark, tmp_path):
+    def answer(size):  # a made-up document with one object
+        diameter = {"kilometers": {"estimated_diameter_min": size, "estimated_diameter_max": size}}
+        entry = {"neo_reference_id": "7", "name": "7", "nasa_jpl_url": "u", "absolute_magnitude_h": 20,
+                 "estimated_diameter": diameter, "is_potentially_hazardous_asteroid": False,
+                 "is_sentry_object": False, "close_approach_data": []}
+        return json.dumps({"element_count": 1, "near_earth_objects": {"2024-01-01": [entry]}})
+
+    for name, size in (("2024-01-01.1", 1), ("2024-01-01.2", 2), ("2024-01-02.1", 3), ("2024-01-02.2", 4)):
+        (tmp_path / f"{name}.json").write_text(answer(size), encoding="utf-8")
+    root = run_folder(spark, "test-attempts")
+    store = TableStore(spark, f"{root}/tables")
+    loaded = L.fetch_and_load(store, "2024-01-01", "2024-01-02", 1, f"{root}/raw", transport="files",
+                              folder=str(tmp_path), attempts="2")
+    assert loaded.count() == 4
+    assert [r.estimated_diameter_min_km for r in store.objects().collect()] == [4.0]
+
+
+def test_distance_error_by_lead_time(spark, case):
+    d, responses = case
+    reports = M.valid_approaches(responses)
+    key = lambda a: (a["reference_id"], a["close_approach_date_epoch"], a["orbiting_body"])
+    final = {key(a): a["miss_distance_km"] for a in reports}
+    groups = {}
+    for a in reports:
+        fetched = (a["fetched_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        days = (a["close_approach_date_epoch"] * 1000 - fetched) // 86_400_000_000
+        groups.setdefault(days, []).append((key(a), abs(a["miss_distance_km"] - final[key(a)])))
+    _same(H.distance_error_by_lead_time(spark, d), [
+        dict(lead_days=days, reports=len(found), approaches=len({k for k, _ in found}),
+             off_final=sum(e > 0 for _, e in found), mean_error_km=math.fsum(e for _, e in found) / len(found),
+             max_error_km=max(e for _, e in found)) for days, found in groups.items()
+    ])
+
+
+def test_missing_tables_are_created_and_others_kept(spark):
+    namespace = f"neo_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{run_folder(spark, 'test-namespace')}'")
+    spark.sql(f"CREATE TABLE {namespace}.orbiting_bodies USING parquet AS SELECT 1 AS id, 'Earth' AS body")
+    for _ in range(2):
+        rows = create_missing_tables(spark, namespace).collect()
+        assert Counter((r.table_name, r.table_rows) for r in rows) == {
+            ("near_earth_objects", 0): 8, ("close_approaches", 0): 6, ("orbiting_bodies", 1): 2}
+        assert ("close_approaches", 3, "close_approach_date_stamp", "TIMESTAMP") in {tuple(r)[:4] for r in rows}

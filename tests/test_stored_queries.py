@@ -5,7 +5,7 @@ import os
 import pytest
 
 from flyby.operators import quality
-from flyby.plans import aggregates, models, reports
+from flyby.plans import aggregates, models, repair, reports
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -39,6 +39,7 @@ CASES = [
     (quality.dedupe_approaches, quality.DEDUPE_APPROACHES_SQL),
     (models.approach_energy_ranking, models.APPROACH_ENERGY_RANKING_SQL),
     (models.orbit_hazard_metrics, models.ORBIT_HAZARD_METRICS_SQL),
+    (repair.repair_tables, repair.REPAIR_TABLES_SQL),
 ]
 
 
