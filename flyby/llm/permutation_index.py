@@ -50,6 +50,9 @@ def _search(table: pa.Table, k: int) -> pa.Table:
     if posted.num_rows and asking.num_rows:
         ids, x = posted.column("vec_id").to_numpy(), matrix(posted.column("embedding"))
         seen = matrix(posted.column("seen"), "i4")[:, :PREFIX]
+        # Where a table of (pivot, place) holds the part that each place of a candidate's order adds.
+        cells = np.ascontiguousarray((seen.astype("i8") * seen.shape[1] + np.arange(seen.shape[1])).T)
+        longest = np.linalg.norm(x, axis=1).max()
         queries, q, orders = asking.column("vec_id").to_numpy(), matrix(asking.column("embedding")), matrix(asking.column("seen"), "i4")
         kept = max(RERANKED_LEAST, int(RERANKED * len(ids)))
         own_place = np.arange(seen.shape[1], dtype="i2")
@@ -58,9 +61,15 @@ def _search(table: pa.Table, k: int) -> pa.Table:
             if kept < len(ids):
                 place = np.empty(len(order), "i2")
                 place[order] = np.arange(len(order))
-                footrule = np.abs(place[seen] - own_place).sum(axis=1, dtype="i4")
-                near = np.argpartition(footrule, kept)[:kept]
+                parts = np.abs(place[:, None] - own_place).ravel()
+                near = np.argpartition(parts[cells].sum(axis=0, dtype="i4"), kept)[:kept]
             near = near[ids[near] != query]
+            if len(near) > k:
+                # A fast product leaves out all that surely isn't among the k best.  Its rounding depends on
+                # a row's place, so equal vectors are told apart only by the sum below.
+                rough = x[near] @ vector
+                least = np.partition(rough, -k)[-k] - 1e-12 * longest * np.linalg.norm(vector)
+                near = near[rough >= least]
             score = (x[near] * vector).sum(axis=1)
             best = np.lexsort((ids[near], -score))[:k]
             out.append((np.full(len(best), query), ids[near][best], score[best]))
