@@ -31,6 +31,8 @@ SAMPLE = 4000
 FEATURES = 3000
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
+#: Words whose weights a task remembers, to look up frequent words once; the others are looked up each time.
+REMEMBERED = 100_000
 #: Letters that a word's beginnings have.
 STARTS = (4, 6)
 
@@ -171,7 +173,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, locate: float | None
                         known = weigh.get(word)
                         if known is None:
                             known = weights(word)
-                            if len(weigh) < 500_000:
+                            if len(weigh) < REMEMBERED:
                                 weigh[word] = known
                         if known:
                             found.update(known)
