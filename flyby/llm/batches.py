@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +24,16 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_B
         step = max(1, int(rows * limit / max(texts.nbytes, 1)))
         for start in range(0, rows, step):
             yield batch.slice(start, min(step, rows - start))
+    pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
+
+
+@functools.lru_cache(maxsize=1)
+def in_worker(make: Callable, *args: Any) -> Any:
+    """``make(*args)``, kept by the Python worker for its next tasks until it needs another such thing.
+
+    Workers outlive stages, so each step's tables would otherwise take memory beside those of the next.
+    """
+    return make(*args)
 
 
 def with_columns(df: DataFrame, **added: T.DataType) -> T.StructType:

@@ -15,7 +15,6 @@ neighbouring tokens and encoded pieces are remembered for the life of the Python
 from __future__ import annotations
 
 import base64
-import functools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flyby.llm.batches import by_size, with_columns
+from flyby.llm.batches import by_size, in_worker, with_columns
 
 #: White space as Unicode defines it; some regular expression engines add control characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -151,10 +150,9 @@ LOOSE_SPACE = re.compile(rf" (?:[{SPACE}]|\Z)")
 CHUNK_START = re.compile(rf" (?=[^{SPACE}])")
 
 
-@functools.lru_cache(maxsize=2)
 def vocabulary(path: str, pattern: str = PATTERN) -> ByteBpe:
     """The encoder for ``path``, loaded once in each Python worker."""
-    return ByteBpe(path, pattern)
+    return in_worker(ByteBpe, path, pattern)
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:

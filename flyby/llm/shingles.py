@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 
+from flyby.llm.batches import in_worker
+
 WORDS = 5
+#: Bytes of text hashed at once; a longer word is hashed whole.
+BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _PLACES = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], "u8")
 
@@ -19,7 +21,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
     return tuple(
@@ -27,6 +28,21 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each word, worked out for about ``BLOCK`` bytes at a time."""
+    out, word = np.empty(len(starts), "u8"), 0
+    while word < len(starts):
+        low = starts[word]
+        past = max(word + 1, int(np.searchsorted(ends, low + BLOCK, "right")))
+        block = data[low : ends[past - 1]].astype("u8") + np.uint64(1)
+        up, down = in_worker(_powers, max(BLOCK, len(block)))
+        so_far = np.concatenate([np.zeros(1, "u8"), np.cumsum(block * up[: len(block)], dtype="u8")])
+        a, b = starts[word:past] - low, ends[word:past] - low
+        out[word:past] = mixed((so_far[b] - so_far[a]) * down[a] + (b - a).astype("u8"))
+        word = past
+    return out
+
+
 def shingle_sets(texts: pa.StringArray, words: int = WORDS) -> list[np.ndarray]:
     """For each text the sorted hashes of its distinct runs of ``words`` words.
 
@@ -43,9 +59,7 @@ def shingle_sets(texts: pa.StringArray, words: int = WORDS) -> list[np.ndarray]:
     first[offsets] = True
     starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]]) | inside & first[:-1])
     ends = np.flatnonzero(inside & np.concatenate([~inside[1:], [True]]) | inside & first[1:]) + 1
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
-    so_far = np.concatenate([np.zeros(1, "u8"), np.cumsum((data.astype("u8") + np.uint64(1)) * up[: len(data)], dtype="u8")])
-    word = mixed((so_far[ends] - so_far[starts]) * down[starts] + (ends - starts).astype("u8"))
+    word = _word_hashes(data, starts, ends)
     bounds = np.searchsorted(starts, offsets)
     runs = np.zeros(max(len(word) - words + 1, 0), "u8")
     for k in range(words):

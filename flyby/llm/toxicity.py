@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flyby.llm.batches import by_size, with_columns
+from flyby.llm.batches import by_size, in_worker, with_columns
 
 #: Labelled documents of each class that are fitted on at most, chosen by a hash of their id.
 SAMPLE = 4000
@@ -154,6 +154,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, locate: float | None
     schema = with_columns(docs, **added)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_worker.cache_clear()  # what earlier steps left in this worker
         whole, starts = model.words()
         weigh: dict[str, tuple] = {}
 

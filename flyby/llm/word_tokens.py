@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterable
 
 import numpy as np
 
+from flyby.llm.batches import in_worker
+
 #: Chunks of text whose ids a worker remembers; others are encoded again when they come back.
 MEMO = 1_000_000
 #: Words handed to the tokenizer as one text.
@@ -75,7 +76,6 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(ids), "<u4") for ids in found]
 
 
-@functools.lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordTokenizer:
     """The tokenizer for ``path``, loaded once in each Python worker."""
-    return WordTokenizer(path)
+    return in_worker(WordTokenizer, path)
