@@ -178,3 +178,48 @@ def test_hazard_classifier_ranks_held_out_objects(spark, data_dir):
     neg = [r.probability for r in rows if not r.is_potentially_hazardous]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert wins / (len(pos) * len(neg)) >= 0.6
+
+
+def test_hazard_metrics_of_each_distinct_approach(spark, data_dir):
+    objects = defaultdict(list)
+    for o in spark.read.parquet(f"{data_dir}/near_earth_objects.parquet").collect():
+        objects[o.reference_id].append(o)
+    latest = {}
+    for a in sorted(_approaches(spark, data_dir), key=lambda a: a.id):
+        latest[a.reference_id, a.close_approach_date_stamp, a.orbiting_body] = a
+    want = {}
+    for (ref, at, body), a in latest.items():
+        for o in objects[ref] if ref is not None else []:
+            low, high, v, km = o.estimated_diameter_min_km, o.estimated_diameter_max_km, a.relative_velocity_kms, a.miss_distance_km
+            metres = None if low is None or high is None else 500 * (low + high)
+            # A sphere of 2600 kg/m3; a megaton of TNT is 4.184e15 J.
+            energy = None if metres is None or v is None else 2600 * math.pi / 12 * metres**3 * (1000 * v) ** 2 / 4.184e15
+            near = None if km is None else km < 7479893.535
+            bright = None if o.absolute_magnitude_h is None else o.absolute_magnitude_h <= 22
+            both = False if near is False or bright is False else None if near is None or bright is None else True
+            want[ref, at, body] = (metres, energy, both)
+    got = models.hazard_metrics(spark, data_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        metres, energy, both = want[r.reference_id, r.close_approach_date_stamp, r.orbiting_body]
+        assert r.mean_diameter_m == (metres if metres is None else pytest.approx(metres))
+        assert r.impact_energy_mt == (energy if energy is None else pytest.approx(energy))
+        assert r.screened_hazardous == both
+
+
+def test_approach_clusters_hold_all_measured_approaches_near_their_centres(spark, data_dir):
+    rows = models.approach_clusters(spark, data_dir).collect()
+    bright = {
+        o.reference_id for o in spark.read.parquet(f"{data_dir}/near_earth_objects.parquet").collect() if o.absolute_magnitude_h is not None
+    }
+    measured = [
+        a.id for a in _approaches(spark, data_dir)
+        if a.reference_id in bright and a.relative_velocity_kms is not None and (a.miss_distance_km or 0) > 0
+    ]
+    assert sorted(r.id for r in rows) == sorted(measured)
+    x = np.array([[math.log10(r.miss_distance_km), r.relative_velocity_kms, r.absolute_magnitude_h] for r in rows])
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    cluster = np.array([r.cluster for r in rows])
+    centres = np.array([x[cluster == c].mean(axis=0) for c in np.unique(cluster)])
+    nearest = np.unique(cluster)[((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)]
+    assert len(centres) == 6 and (nearest == cluster).mean() > 0.97
