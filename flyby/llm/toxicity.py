@@ -5,6 +5,11 @@ of them is.  A logistic score is given to each sentence, and the document's scor
 noisy-or of them, ``1 - prod(1 - sentence)``.  Only documents have labels; fitting the noisy-or
 to them teaches the sentence scores, which then show where the offending sentences are.
 
+Harmless sentences score a little above 0 too, and in a long document this adds up.  How much it is
+for a clean sentence, and how much that varies, is measured on documents that the measuring model was
+not fitted to.  A document's noisy-or counts only as far as it exceeds what as many clean sentences
+add up to, so length alone makes no document toxic.
+
 The features of a sentence are its words in lower case and their first letters, so that inflected
 and compound forms count together.  Words and beginnings are counted over the sampled documents;
 the ``FEATURES`` that differ most between the classes get a weight.
@@ -16,7 +21,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,10 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
 #: Words whose weights a task remembers, to look up frequent words once; the others are looked up each time.
 REMEMBERED = 100_000
+#: Standard deviations by which the sum over clean sentences may exceed its mean.
+SPREAD = 2.0
+#: Width of the passage from sums that clean sentences explain to those that count in full.
+SOFT = 0.3
 #: Letters that a word's beginnings have.
 STARTS = (4, 6)
 
@@ -55,10 +64,15 @@ def features(sentence: str) -> set[str]:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Weights of features, and the score that a sentence without any of them gets."""
+    """Weights of features, and the score that a sentence without any of them gets.
+
+    ``mean`` and ``deviation`` are those of ``-log(1 - score)`` over the sentences of clean documents.
+    """
 
     weights: dict[str, float]
     bias: float
+    mean: float = 0.0
+    deviation: float = 0.0
 
     def words(self) -> tuple[dict[str, float], dict[str, float]]:
         """Weights of whole words, and of beginnings without their star."""
@@ -69,6 +83,14 @@ class SentenceModel:
         """Probability that this sentence makes its document toxic."""
         return float(_sigmoid(self.bias + sum(self.weights.get(f, 0.0) for f in features(text))))
 
+    def document(self, total: float, sentences: int) -> float:
+        """Score of a document whose sentences' ``-log(1 - score)`` add up to ``total``."""
+        if total <= 0:
+            return 0.0
+        usual = sentences * self.mean + SPREAD * math.sqrt(sentences) * self.deviation
+        x = (total - usual) / SOFT + math.log(-math.expm1(-total / SOFT))
+        return -math.expm1(-SOFT * (max(x, 0.0) + math.log1p(math.exp(-abs(x)))))  # all of `total` if `usual` is 0
+
 
 def _sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -123,6 +145,21 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, steps: int = 30
     return SentenceModel(kept, float(x[-1]))
 
 
+def clean_sentences(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Mean and standard deviation of ``-log(1 - score)`` over the sentences of clean texts.
+
+    Each half of the texts of either class is scored by a model fitted to the other half.
+    """
+    half, found = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0)) % 2, []
+    for k in (0, 1):
+        other = np.flatnonzero(half != k)
+        model = fit([texts[i] for i in other], toxic[other], weight[other])
+        for i in np.flatnonzero((half == k) & (toxic == 0)):
+            found += [model.sentence(texts[i][a:b]) for a, b in sentence_spans(texts[i])]
+    each = -np.log1p(-np.array(found or [0.0]))
+    return float(each.mean()), float(each.std())
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceModel:
     """Fit the model on at most ``sample`` labelled documents of each class.
 
@@ -139,7 +176,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceM
     table = rows.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     toxic = table.column("toxic").to_numpy().astype(np.int64)
     weight = np.array([totals.get(k, 0) / max((toxic == k).sum(), 1) for k in (0, 1)])[toxic]
-    return fit(table.column("text").to_pylist(), toxic, weight)
+    texts = table.column("text").to_pylist()
+    model = fit(texts, toxic, weight)
+    if len(set(toxic.tolist())) < 2:
+        return model
+    mean, deviation = clean_sentences(texts, toxic, weight)
+    return replace(model, mean=mean, deviation=deviation)
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, locate: float | None = None) -> DataFrame:
@@ -168,7 +210,8 @@ def score_documents(docs: DataFrame, model: SentenceModel, locate: float | None
             scores, places = [], []
             for text in batch.column("text").to_pylist():
                 clean, offending = 0.0, []
-                for a, b in sentence_spans(text or ""):
+                sentences = sentence_spans(text or "")
+                for a, b in sentences:
                     found = {}
                     for word in WORD.findall(text[a:b].lower()):
                         known = weigh.get(word)
@@ -186,7 +229,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, locate: float | None
                         clean += base
                     if locate is not None and p >= locate:
                         offending.append([a, b])
-                scores.append(-math.expm1(clean))
+                scores.append(model.document(-clean, len(sentences)))
                 places.append(offending)
             columns = [*batch.columns, pa.array(scores, pa.float64())]
             if locate is not None:

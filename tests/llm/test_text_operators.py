@@ -138,6 +138,17 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
         assert [r["text"][a:b].strip() for a, b in r["offending"]] == ([bad] if r["toxic"] else [])
 
 
+def test_length_alone_makes_no_document_toxic(spark):
+    clean = [f"the {w} walks home" for w in ("cat", "man", "sun", "dog", "fox")]
+    rows = [(i, ". ".join([clean[i % 5], "you grobnik" if i % 4 == 0 else clean[i % 3]]), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    long = ". ".join([text for _, text, toxic in rows if not toxic] * 160)
+    texts = spark.createDataFrame([(0, long), (1, long + ". you grobnik"), (2, clean[0])], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(texts, model).collect()}
+    assert scores[0] < 0.3 <= scores[1] and scores[2] < 0.3
+
+
 def test_similar_documents_equal_all_pairs(spark):
     draw = np.random.default_rng(3)
     texts = [None, "", " ", "One two", "one TWO", "one two three", "a b c d e", "a b c d e f"]
