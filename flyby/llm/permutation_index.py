@@ -5,7 +5,8 @@ see them in similar order.  Each vector is posted in the inverted files of its `
 pivots; a query looks into those of its ``PROBED`` nearest ones.  In each file the candidates are
 ranked by footrule distance, the sum of the differences between the places that the two orders give
 the candidate's first ``PREFIX`` pivots.  The nearest share by footrule is ranked again by the exact
-inner product.
+inner product; of equal footrules the smaller ids come first.  Of equal vectors only those with the
+smallest ids can be among the nearest, so the others don't take up places in that share.
 
 Pivots are a bounded sample of the vectors; every vector is indexed.  Files that hold more than
 ``FILE_ROWS`` vectors are split over several tasks.
@@ -43,11 +44,26 @@ def _described(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(work, "vec_id long, embedding array<float>, asks boolean, seen array<int>")
 
 
+def _smallest_copies(table: pa.Table, n: int) -> pa.Table:
+    """``table`` in order of ``vec_id``, with the first ``n`` different ids of each vector."""
+    table = table.sort_by("vec_id")
+    ids, x = table.column("vec_id").to_numpy(), matrix(table.column("embedding"), "f4") + np.float32(0)  # no -0.0
+    _, group = np.unique(x.view(f"V{x.itemsize * x.shape[1]}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, group))
+    group, ids = group[order], ids[order]
+    new_group = np.concatenate([[True], group[1:] != group[:-1]])
+    new = new_group | np.concatenate([[True], ids[1:] != ids[:-1]])
+    count = np.cumsum(new)
+    place = count - np.maximum.accumulate(np.where(new_group, count, 0))
+    return table.take(np.sort(order[new & (place < n)]))
+
+
 def _search(table: pa.Table, k: int) -> pa.Table:
     """The ``k`` nearest vectors of one inverted file for each query that looks into it."""
     posted, asking = table.filter(table.column("posted")), table.filter(table.column("probes"))
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     if posted.num_rows and asking.num_rows:
+        posted = _smallest_copies(posted, k + 1)  # one may be the query itself
         ids, x = posted.column("vec_id").to_numpy(), matrix(posted.column("embedding"))
         seen = matrix(posted.column("seen"), "i4")[:, :PREFIX]
         # Where a table of (pivot, place) holds the part that each place of a candidate's order adds.
@@ -62,7 +78,10 @@ def _search(table: pa.Table, k: int) -> pa.Table:
                 place = np.empty(len(order), "i2")
                 place[order] = np.arange(len(order))
                 parts = np.abs(place[:, None] - own_place).ravel()
-                near = np.argpartition(parts[cells].sum(axis=0, dtype="i4"), kept)[:kept]
+                footrule = parts[cells].sum(axis=0, dtype="i4")
+                last = np.partition(footrule, kept - 1)[kept - 1]
+                nearer = np.flatnonzero(footrule < last)
+                near = np.concatenate([nearer, np.flatnonzero(footrule == last)[: kept - len(nearer)]])  # ids are in order
             near = near[ids[near] != query]
             if len(near) > k:
                 # A fast product leaves out all that surely isn't among the k best.  Its rounding depends on

@@ -57,6 +57,20 @@ def test_nearest_vectors_are_found_and_exactly_ranked(spark):
     assert found["query_id"].nunique() == 45 and hits >= 0.9 * 450
 
 
+def test_the_smallest_ids_of_many_equal_vectors_are_nearest(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(6000, 16)).astype("f4")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    equal = np.sort(draw.permutation(6000)[:2500])
+    x[equal] = x[equal[0]]
+    df = spark.createDataFrame([(i, x[i].tolist(), 0) for i in draw.permutation(6000).tolist()], SCHEMA)
+    asking = equal[::500].tolist()
+    found = permutation_index.nearest_vectors(df, f"vec_id IN ({', '.join(map(str, asking))})").toPandas()
+    for query in asking:
+        near = found[found["query_id"] == query].sort_values("rank")["vec_id"].tolist()
+        assert near == [i for i in equal.tolist() if i != query][:20]
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 0.1], 0), (2, [0.0, 1.0], 0)], SCHEMA)
     found = permutation_index.nearest_vectors(df, "vec_id = 0").collect()
