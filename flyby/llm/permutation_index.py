@@ -8,8 +8,8 @@ the candidate's first ``PREFIX`` pivots.  The nearest share by footrule is ranke
 inner product; of equal footrules the smaller ids come first.  Of equal vectors only those with the
 smallest ids can be among the nearest, so the others don't take up places in that share.
 
-Pivots are a bounded sample of the vectors; every vector is indexed.  Files that hold more than
-``FILE_ROWS`` vectors are split over several tasks.
+Pivots are a bounded sample of the different vectors, so that copies don't fill it; every vector is
+indexed.  Files that hold more than ``FILE_ROWS`` vectors are split over several tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyby.llm.saved import saved
-from flyby.llm.vectors import into_chunks, matrix, sample_vectors, usable
+from flyby.llm.vectors import into_chunks, matrix, sample_distinct, usable
 
 PIVOTS = 128
 POSTED, PROBED, PREFIX = 8, 24, 32
@@ -107,7 +107,7 @@ def nearest_vectors(vectors: DataFrame, asks: str, k: int = 20) -> DataFrame:
     """
     known = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
     known = known.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), F.expr(asks).alias("asks"))
-    pivots = sample_vectors(known, "embedding", PIVOTS)
+    pivots = sample_distinct(known, "embedding", PIVOTS)
     index = saved(_described(known, pivots), "pivot-orders")
     place = F.posexplode(F.slice("seen", 1, PROBED)).alias("place", "pivot")
     rows = index.select("*", place).withColumns({"posted": F.col("place") < POSTED, "probes": F.col("asks")})

@@ -28,6 +28,15 @@ def sample_vectors(vectors: DataFrame, vector: str, n: int) -> np.ndarray:
     return matrix(rows.column(0)) if rows.num_rows else np.zeros((0, 1))
 
 
+def sample_distinct(vectors: DataFrame, vector: str, n: int) -> np.ndarray:
+    """At most ``n`` different vectors as a matrix, chosen like ``sample_vectors`` whatever their copies."""
+    hashed = vectors.select(F.xxhash64(vector).alias("hash"), F.col(vector).alias("vector"))
+    lowest = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(n))
+    rows = hashed.join(lowest, "hash").groupBy("hash").agg(F.min("vector").alias("vector"))
+    table = rows.toArrow().sort_by("hash")
+    return matrix(table.column("vector")) if table.num_rows else np.zeros((0, 1))
+
+
 def into_chunks(rows: DataFrame, key: list[str], left: str, right: str, size: int, row: str = "vec_id") -> DataFrame:
     """Split the groups of ``key`` so that each pair of rows meets in one task of bounded size.
 

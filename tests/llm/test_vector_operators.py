@@ -71,6 +71,21 @@ def test_the_smallest_ids_of_many_equal_vectors_are_nearest(spark):
         assert near == [i for i in equal.tolist() if i != query][:20]
 
 
+def test_copies_leave_ordinary_vectors_their_neighbours(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(4000, 16)).astype("f4")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1000:] = np.repeat(x[1000:1020], 150, axis=0)  # 20 vectors with 150 copies each
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)
+    pivots = permutation_index.sample_distinct(df, "embedding", permutation_index.PIVOTS)
+    assert len(np.unique(pivots, axis=0)) == permutation_index.PIVOTS
+    found = permutation_index.nearest_vectors(df, "vec_id < 1000 AND vec_id % 20 = 0").toPandas()
+    score = x.astype("f8") @ x.astype("f8").T
+    np.fill_diagonal(score, -np.inf)
+    reached = found[found["rank"] == 20].set_index("query_id")["score"]
+    assert np.mean([reached[q] >= np.sort(score[q])[-20] - 1e-9 for q in range(0, 1000, 20)]) >= 0.9
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 0.1], 0), (2, [0.0, 1.0], 0)], SCHEMA)
     found = permutation_index.nearest_vectors(df, "vec_id = 0").collect()
