@@ -43,9 +43,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near duplicates."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document of smallest id from each group of near duplicates; null ids come last.
+
+    Rows are told apart by a key of their own, because ids may be null or repeat.
+    """
+    keyed = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(rank).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from flyby.llm import byte_bpe, credentials, line_windows, packing, sharding, shingle_join, shingles, toxicity, url_rules
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -174,6 +175,16 @@ def test_similar_documents_equal_all_pairs(spark):
     assert len(set(component)) < len(texts) - 20
 
 
+def test_one_row_of_similar_documents_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(7, a), (7, a), (None, a + " end"), (None, b), (None, b), (3, c), (3, b + " end"), (4, c), (None, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, a), (3, c), (3, b + " end"), (None, None), (5, "")], key=str)
+    alone = docs.where("doc_id IS NULL AND text LIKE 'b%'")
+    assert [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, alone, "").collect()] == [(None, b)]
+
+
 def test_shingles_of_a_sliced_column():
     texts = pa.array(["x", None, "A b c d e f", "a B c d e f"])
     sets = shingles.shingle_sets(texts.slice(1))
