@@ -3,12 +3,13 @@
 Three kinds are certain enough to report wherever they occur: values assigned to names such as
 ``password``, access keys with a known beginning, and long hexadecimal strings.  Credentials often
 come in parts, though: an identifier, a secret and an endpoint, none of which says much alone.  Such
-parts are reported when complementary ones start within ``REACH`` characters of each other: a secret
-with an identifier, an identifier with a secret, and an endpoint with both.
+parts are reported when at most ``REACH`` characters lie between complementary ones: a secret with an
+identifier, an identifier with a secret, and an endpoint with both.  A key that is wrapped over
+several lines is one part.
 
-The parts of a document are joined by position.  Only the first and last start of each role in each
-stretch of ``REACH`` characters enter the join, so each weak part meets one row and a document full
-of parts costs no more than its length.  All of it is built-in functions.
+In order of their starts, each part needs only the farthest end of each role before it and the next
+start after it, so a document full of parts costs no more than its length.  All of it is built-in
+functions.
 """
 
 from __future__ import annotations
@@ -16,20 +17,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyby.llm.saved import saved
-
-#: How far apart the starts of the parts of one credential lie at most, in characters.
+#: Characters between the end of one part of a credential and the start of the next at most.
 REACH = 300
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+KEY_LINE = r"[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])"
+LINE_BREAK = r"\r?\n[\x20\t]*"
+#: The rest of a wrapped key, alone on its line below a long one.
+KEY_REST = rf"(?<=[A-Za-z0-9+/]{{60}}){LINE_BREAK}(?=[A-Za-z]*[0-9+/=]|[A-Za-z]{{16}})[A-Za-z0-9+/]+={{0,2}}(?=[\x20\t\r]*(?:\n|\z))"
+KEY = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9]){KEY_LINE}(?:{LINE_BREAK}{KEY_LINE})*+(?:{KEY_REST})?"
+
 #: Kind, pattern, role and whether it is reported without a counterpart; spans are listed in this order.
 KINDS = [
     ("assign", ASSIGN, "secret", True),
     ("access", r"AKIA[A-Z0-9]{16,}", "identifier", True),
     ("hex", r"[0-9a-f]{24,}", "secret", True),
     ("identifier", r"""(?i:\b(?:user(?:name)?|login|client_?id|account_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.+-]{3,}""", "identifier", False),
-    ("secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])", "secret", False),
+    ("secret", KEY, "secret", False),
     ("endpoint", r"""\b(?:https|http|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+""", "endpoint", False),
 ]
 WORD_CHARACTERS = 6
@@ -49,11 +54,12 @@ def _found(kind: int, pattern: str) -> Column:
     return F.when(F.col("text").rlike(pattern), rows)
 
 
-def _near(role: str) -> Column:
-    """Whether a part of the role starts within reach, from the joined row of this stretch."""
-    start = F.col("start")
-    before, after = F.col(f"{role}_before") >= start - REACH, F.col(f"{role}_after") <= start + REACH
-    return F.coalesce(F.col(f"{role}_here"), F.lit(False)) | F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+def _near(role: str, key: list[str]) -> Column:
+    """Whether another part of the role lies within reach of a part of the same document."""
+    others = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max(F.when(F.col("role") == role, F.col("end"))).over(others.orderBy("start", "kind"))
+    after = F.min(F.when(F.col("role") == role, F.col("start"))).over(others.orderBy(F.desc("start"), F.desc("kind")))
+    return F.coalesce(before >= F.col("start") - REACH, F.lit(False)) | F.coalesce(after <= F.col("end") + REACH, F.lit(False))
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -71,27 +77,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     spans = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("valid")
     pick = F.array(*(F.struct(F.lit(role).alias("role"), F.lit(certain).alias("certain")) for _, _, role, certain in KINDS))
     parts = spans.withColumn("is", F.get(pick, F.col("kind"))).select(*key, "kind", "start", "end", "is.*")
-    parts = saved(parts.withColumn("stretch", F.floor(F.col("start") / REACH)), "secret-parts")
-
-    weak = parts.where(~F.col("certain"))
-    ends = parts.where("role != 'endpoint'").groupBy(*key, "stretch", "role").agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    ends = ends.withColumn("shift", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn("stretch", F.col("stretch") + F.col("shift"))
-    sides = []
-    for role in ("identifier", "secret"):
-        is_role = F.col("role") == role
-        sides += [
-            F.max(F.when(is_role & (F.col("shift") == 1), F.col("high"))).alias(f"{role}_before"),
-            F.max(is_role & (F.col("shift") == 0)).alias(f"{role}_here"),
-            F.min(F.when(is_role & (F.col("shift") == -1), F.col("low"))).alias(f"{role}_after"),
-        ]
-    other = ends.groupBy(*key, "stretch").agg(*sides)
-    linked = weak.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(
-        other.withColumnRenamed("doc_id", "other_id").withColumn("id", F.coalesce("other_id", F.lit(0))), ["id", "text_hash", "stretch"]
-    ).where(F.col("doc_id").eqNullSafe(F.col("other_id")))
-    secret, identifier = _near("secret"), _near("identifier")
+    near = parts.withColumns({"by_secret": _near("secret", key), "by_identifier": _near("identifier", key)})
+    secret, identifier = F.col("by_secret"), F.col("by_identifier")
     whole = F.when(F.col("role") == "secret", identifier).when(F.col("role") == "identifier", secret).otherwise(identifier & secret)
-    columns = [*key, "kind", "start", "end"]
-    spans = parts.where("certain").select(columns).union(linked.where(whole).select(columns))
+    spans = near.where(F.col("certain") | whole).select(*key, "kind", "start", "end")
     # A weak part inside a span that starts no later and ends no earlier adds nothing.
     before = Window.partitionBy(key).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.max("end").over(before) >= F.col("end"), F.lit(False))

@@ -117,6 +117,27 @@ def test_weak_secrets_count_only_with_their_counterparts(spark):
     assert masked[4] == "𝒳 [secret] : abcdefgh [secret] [secret]" and masked[1] == texts[1] and masked[5] is None
 
 
+def test_long_keys_count_from_end_to_start_and_as_a_whole(spark):
+    line = "Zq8/" * 16  # made up, like all keys here
+    wrapped = "\n".join([line] * 9 + ["Zq8w=="])
+    texts = [
+        line * 7 + "\nuser: bob",
+        f"user: bob\n{wrapped}\nThe end",
+        f"{wrapped}\nuser: bob",
+        "user: bob" + " " * 301 + line,
+        "user: bob" + " " * 300 + line + "\nThanks\n",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r["doc_id"]: r["spans"] for r in credentials.secret_report(docs).collect()}
+    n = len(wrapped)
+    assert spans[0] == "secret:0:448,identifier:449:458"
+    assert spans[1] == f"identifier:0:9,secret:10:{10 + n}"
+    assert spans[2] == f"secret:0:{n},identifier:{n + 1}:{n + 10}"
+    assert spans[3] == "" and spans[4] == "identifier:0:9,secret:309:373"
+    masked = {r["doc_id"]: r["text"] for r in credentials.mask_secrets(docs).collect()}
+    assert masked[1] == "[secret]\n[secret]\nThe end"
+
+
 def test_repeated_passages_go_but_for_the_first(spark):
     passage = "one\ntwo\nthree\nfour"
     texts = [passage + "\nown", "x\n" + passage + "\ny", "a\na\na\na\na\na", "one\ntwo", "\n\n\n\n", "\n\n\n\n", None, ""]
