@@ -3,7 +3,8 @@
 Every three consecutive lines are hashed.  A window that occurs more than once anywhere marks a
 repeated passage; its first occurrence, by document id and position, stays.  The lines that later
 occurrences cover are merged and removed.  Every different line survives at least once, because the
-first place where it occurs is never covered by a later occurrence.
+first place where it occurs is never covered by a later occurrence.  A text of fewer lines is one
+window as a whole, so its copies go too.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ LINES = 3
 
 
 def _windows(lines: Column) -> Column:
-    """Position and two hashes of every three consecutive lines that aren't all blank."""
+    """Position and two hashes of every three consecutive lines, or of all if there are fewer, that aren't all blank."""
     hashes = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"), (F.trim(x) != "").alias("seen")))
-    last = F.size(lines) - LINES
-    at = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    last = F.greatest(F.size(lines) - LINES, F.lit(0))
+    at = F.when(lines.isNotNull(), F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
     def window(i: Column, known: Column) -> Column:
         three = [F.get(known, i + k) for k in range(LINES)]
-        seen = three[0]["seen"] | three[1]["seen"] | three[2]["seen"]
+        seen = F.coalesce(three[0]["seen"] | three[1]["seen"] | three[2]["seen"], F.lit(False))  # null: no such line
         wide = F.xxhash64(*(x["a"] for x in three))
         return F.struct(i.alias("line"), wide.alias("wide"), F.hash(*(x["b"] for x in three)).alias("narrow"), seen.alias("seen"))
 
@@ -36,6 +37,8 @@ def _windows(lines: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> DataFrame:
     """Remove the lines of repeated three-line passages from ``text``, but for their first occurrence.
 
+    Of shorter texts that are equal as a whole only the first keeps its lines; the others become empty.
+
     Lines end at ``\\n`` and are compared exactly; windows of blank lines alone don't count.  All rows
     and columns stay, a null text stays null, and ``removed`` gains the number of lines removed.
     A passage that overlaps its own first occurrence, as in a run of equal lines, isn't a later one.
@@ -62,6 +65,6 @@ def remove_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> Da
     kept = F.flatten(F.transform(F.array(lines), lambda x: F.transform(left, lambda i: F.get(x, i))))
     changed = {
         "text": F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        removed: F.when(F.col("starts").isNull(), 0).otherwise(F.size(gone)),
+        removed: F.when(F.col("starts").isNull(), 0).otherwise(F.size(lines) - F.size(left)),
     }
     return docs.join(covered, match, "left").withColumns(changed).select(*docs.columns, removed)

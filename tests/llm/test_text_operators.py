@@ -149,6 +149,13 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert [found[i] for i in range(3, 8)] == [(t, 0) for t in texts[3:]]
 
 
+def test_copies_of_short_texts_go_but_for_the_first(spark):
+    texts = ["one", "one\ntwo", "one", "one\ntwo", "one\ntwo\nthree", "two", " ", " ", "\n", "\n", "one\n", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_windows.remove_repeated_lines(docs).collect()}
+    assert found == {i: (t, 0) for i, t in enumerate(texts)} | {2: ("", 1), 3: ("", 2)}
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark):
     clean, bad = [f"the {w} walks home" for w in ("cat", "man", "sun", "dog", "fox")], "you grobnik"
     rows = [(i, ". ".join([clean[i % 5], bad if i % 4 == 0 else clean[i % 3], clean[i % 2]]), int(i % 4 == 0)) for i in range(400)]
