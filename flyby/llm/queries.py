@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flyby.llm import byte_bpe, credentials, line_windows, packing, permutation_index, sharding, toxicity, url_rules
+from flyby.llm import byte_bpe, credentials, line_windows, packing, permutation_index, sharding, token_counts, toxicity, url_rules
 from flyby.llm.shingle_join import similar_documents as join_similar
 from flyby.llm.vector_links import link_vectors
 
@@ -68,3 +68,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate documents: groups linked by a shingle similarity of 0.8 or more."""
     return join_similar(_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed a context of 512."""
+    return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
