@@ -11,10 +11,12 @@ values ``null``, ``{}`` and ``[]``.  Parsing never fails on them; it flags them.
 
 Two parsers run side by side on each payload:
 
-* ``try_parse_json`` decides whether the payload is one JSON value at all;
-* ``from_json`` with a declared envelope keeps the date keys in the order they appear in
-  the text (a variant object sorts its keys), which defines document order.  Entries stay
-  ``VARIANT`` so that validation sees exact JSON types.
+* :func:`whole_value` decides whether the payload is one JSON value and nothing else;
+* ``from_json`` with a declared envelope cuts the document into its entries in one pass.  It
+  keeps the date keys in the order they appear in the text, which defines document order.
+
+Each entry is a ``VARIANT`` of its own, so that validation sees exact JSON types.  The document as a
+whole never is one: a variant has a largest size, and documents may be larger.
 
 Documents cannot be split, so parsing is parallel across responses; a task holds one
 document (a few hundred kB) at a time.
@@ -32,7 +34,8 @@ from flyby.functions import json_types as J
 # check needs no per-list conversion.
 ENVELOPE = "struct<element_count: variant, near_earth_objects: map<string, array<variant>>>"
 # Any object under near_earth_objects, for reporting its keys whatever the values are.
-KEYS_ENVELOPE = "struct<near_earth_objects: map<string, variant>>"
+KEYS_ENVELOPE = "struct<element_count: variant, near_earth_objects: map<string, string>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _lists(m: Column) -> Column:
@@ -47,36 +50,42 @@ def keep_last_repeated_key() -> None:
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def whole_value(payload: Column) -> tuple[Column, Column]:
+    """Whether a payload is one complete JSON value, and that value as text; a JSON null has none.
+
+    The parser stops at the end of a value and wouldn't see what stands behind it.  So the payload is
+    read as the first element of a list, followed by its own length: only if the list holds exactly these
+    two is nothing else in the payload.
+    """
+    size = F.length(payload).cast("string")
+    found = F.from_json(F.concat(F.lit("["), payload, F.lit(","), size, F.lit("]")), "array<string>", STRICT)
+    is_json = (F.size(found) == 2) & (F.element_at(found, -1) == size)
+    return F.coalesce(is_json, F.lit(False)), F.get(found, F.lit(0))
+
+
+def is_object(payload: Column) -> Column:
+    """Whether a payload that is a JSON value is an object."""
+    return F.startswith(F.ltrim(payload, F.lit(" \t\r\n")), F.lit("{"))
+
+
 def parse_payload(payload: Column | str = "payload") -> dict[str, Column]:
     """Column expressions describing a payload: is_json, is_object_with_keys, is_feed, ..."""
     p = F.col(payload) if isinstance(payload, str) else payload
     keep_last_repeated_key()
-    doc = F.try_parse_json(p)
+    is_json, value = whole_value(p)
     env = F.from_json(p, ENVELOPE)
-    neo = env.getField("near_earth_objects")
-    is_json = doc.isNotNull()
-    top = F.try_variant_get(doc, "$", "map<string,variant>")
-    is_feed = (
-        is_json
-        & J.is_integer(doc, "$.element_count")
-        & neo.isNotNull()
-        & F.coalesce(F.forall(_lists(neo), lambda x: x.isNotNull()), F.lit(False))
-    )
+    neo, count = env.getField("near_earth_objects"), env.getField("element_count")
+    lists = F.coalesce(F.forall(_lists(neo), lambda x: x.isNotNull()), F.lit(False))
+    # No text can be both one of these values and a string, because a string starts with a quote.
+    empty = is_json & (value.isNull() | (value.isin("{}", "[]") & ~F.contains(p, F.lit('"'))))
     return {
-        "doc": doc,
         "env": env,
         "is_json": is_json,
         # A JSON object holding at least one key: what the raw archive keeps.
-        "is_object_with_keys": F.coalesce(F.size(top) > 0, F.lit(False)),
+        "is_object_with_keys": is_json & F.coalesce(is_object(p) & (value != "{}"), F.lit(False)),
         # NULL, no text, or the JSON values null, {} and []: nothing to process.
-        "is_empty": (
-            p.isNull()
-            | (p == F.lit(""))
-            | F.coalesce(F.is_variant_null(doc), F.lit(False))
-            | F.coalesce(F.size(top) == 0, F.lit(False))
-            | F.coalesce(F.size(F.try_variant_get(doc, "$", "array<variant>")) == 0, F.lit(False))
-        ),
-        "is_feed": F.coalesce(is_feed, F.lit(False)),
+        "is_empty": p.isNull() | (p == F.lit("")) | F.coalesce(empty, F.lit(False)),
+        "is_feed": is_json & F.coalesce(J.is_integer(count, "$") & neo.isNotNull() & lists, F.lit(False)),
     }
 
 
@@ -110,7 +119,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         e["is_feed"].alias("is_feed"),
         e["is_empty"].alias("is_empty"),
         e["is_object_with_keys"].alias("is_object_with_keys"),
-        F.when(e["is_feed"], F.try_variant_get(e["doc"], "$.element_count", "bigint")).alias("element_count"),
+        F.when(e["is_feed"], F.try_variant_get(e["env"].getField("element_count"), "$", "bigint")).alias("element_count"),
         F.when(e["is_feed"], e["env"].getField("near_earth_objects")).alias("neo"),
     )
 
