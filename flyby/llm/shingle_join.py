@@ -17,8 +17,10 @@ fewer, because each word has a chance of about 0.4 or more to come through even
 what passes is compared exactly, shingle by shingle.
 
 Copies are joined as one set.  In each group that shares a word, all documents are first compared with
-the smallest id alone, which resolves groups of near copies in one step.  Only documents that are still
-in different components then meet each other, in blocks of bounded size.
+the smallest id alone, which resolves most groups of near copies in one step.  Documents that are still in
+different components then meet each other in blocks of bounded size: bit sketches say which of them may be
+similar to any other, and these are compared exactly where they meet.  A task passes on a link only if it
+joins two components, so no group gives more links than it has documents, however many pairs are similar.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flyby.llm.batches import by_size
@@ -41,6 +43,8 @@ SKETCH_WORDS = 48
 GROUP_ROWS = 4096
 #: Rows of many small groups that a task holds at once.
 TASK_ROWS = 50_000
+#: Shingles of one shared word's documents that a task compares at most, and of many small groups.
+GROUP_SHINGLES, TASK_SHINGLES = 2_000_000, 4_000_000
 SET = ["n_shingles", "set_hash", "set_sum"]
 SKETCHED = "doc_id long, n_shingles long, set_hash long, set_sum long, sketches array<struct<band: int, words: array<long>, bits: array<long>>>"
 
@@ -90,6 +94,18 @@ def _may_link(similarity: float) -> Column:
     return (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-6) & (differing <= (a + b) * ((1 - similarity) / (1 + similarity)) + 1e-6)
 
 
+def _shingle_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """The sorted shingle hashes of the documents in ``needed``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text", 2 << 20):
+            sets = pa.array([s.view("i8") for s in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
+
+    found = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(work, "doc_id long, shingles array<long>")
+    return saved(found, "shingle-sets")
+
+
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar, compared exactly."""
     pairs = pairs.groupBy("a", "b").agg(F.min("band").alias("band"))
@@ -97,14 +113,7 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: i
         columns = [F.col("doc_id").alias(side), "band", F.col("n_shingles").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")]
         pairs = pairs.join(sketches.select(columns), [side, "band"])
     pairs = saved(pairs.where(_may_link(percent / 100)).select("a", "b"), "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", 2 << 20):
-            sets = pa.array([s.view("i8") for s in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
-
-    sets = saved(docs.join(needed, "doc_id", "left_semi").mapInArrow(work, "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -112,31 +121,75 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: i
     return pairs.where(100 * common >= percent * union).select("a", "b")
 
 
+def _groups(table: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
+    """``table`` in order of word and chunk, and where each group starts and ends."""
+    table = table.sort_by([("word", "ascending"), ("chunk", "ascending")])
+    word, chunk = table.column("word").to_numpy(), table.column("chunk").to_numpy()
+    cuts = (np.flatnonzero((word[1:] != word[:-1]) | (chunk[1:] != chunk[:-1])) + 1).tolist()
+    return table, list(zip([0, *cuts], [*cuts, len(word)]))
+
+
+def _meeting(rows: DataFrame, size: Column | int, weight: Column, most: int) -> GroupedData:
+    """Rows that share a word, in chunks of at most ``size`` and many small groups to a task."""
+    rows = into_chunks(rows.withColumns({"left": F.lit(True), "right": F.lit(True)}), ["word", "band"], "left", "right", size, "doc_id")
+    tasks = rows.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0] // most + 8
+    return rows.groupBy(F.pmod(F.xxhash64("word", "chunk"), F.lit(tasks)).alias("task"))
+
+
 def _crossing(rows: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of documents of different components that share a word and may be similar."""
+    """Which documents may be similar to one of another component, and the words that they share with it."""
     share = (1 - similarity) / (1 + similarity)
 
     def work(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("word", "ascending"), ("chunk", "ascending")])
+        table, groups = _groups(table)
         ids, component, n = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        word, chunk, band = (table.column(c).to_numpy() for c in ("word", "chunk", "band"))
         left, right = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right"))
-        cuts = np.flatnonzero((word[1:] != word[:-1]) | (chunk[1:] != chunk[:-1])) + 1
-        bits, out = table.column("bits").combine_chunks(), []
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
+        bits, found = table.column("bits").combine_chunks(), np.zeros(len(ids), bool)
+        for start, end in groups:
             sketch = bits.slice(start, end - start).flatten().to_numpy().view("u8").reshape(end - start, -1)
             for i in np.flatnonzero(left[start:end]) + start:
                 other = np.flatnonzero(right[start:end] & (ids[start:end] > ids[i]) & (component[start:end] != component[i]))
                 differing = np.bitwise_count(sketch[other] ^ sketch[i - start]).sum(axis=1)
                 other = other[differing <= (n[other + start] + n[i]) * share + 1e-6] + start
-                out.append(np.stack([np.full(len(other), ids[i]), ids[other], np.full(len(other), band[i])]))
-        a, b, bands = np.concatenate(out, axis=1) if out else np.zeros((3, 0), "i8")
-        return pa.table([pa.array(a), pa.array(b), pa.array(bands.astype("i4"))], ["a", "b", "band"])
+                found[other] = True
+                found[i] |= len(other) > 0
+        return table.select(["word", "band", "doc_id", "component"]).filter(pa.array(found))
 
-    rows = into_chunks(rows.withColumns({"left": F.lit(True), "right": F.lit(True)}), ["word"], "left", "right", GROUP_ROWS, "doc_id")
-    tasks = rows.count() // TASK_ROWS + 8
-    task = F.pmod(F.xxhash64("word", "chunk"), F.lit(tasks)).alias("task")
-    return rows.groupBy(task).applyInArrow(work, "a long, b long, band int")
+    meeting = _meeting(rows, GROUP_ROWS, F.lit(1), TASK_ROWS)
+    return meeting.applyInArrow(work, "word long, band int, doc_id long, component long").distinct()
+
+
+def _joining(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between similar documents, enough to join all components that any such pair joins."""
+
+    def work(table: pa.Table) -> pa.Table:
+        table, groups = _groups(table)
+        ids, (_, own) = table.column("doc_id").to_numpy(), np.unique(table.column("component").to_numpy(), return_inverse=True)
+        left, right = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right"))
+        sets = table.column("shingles").combine_chunks()
+        shingles, ends = sets.values.to_numpy(), sets.offsets.to_numpy().astype("i8")
+        n = np.diff(ends)
+        joined, links = np.arange(own.max() + 1), []  # the component that each one has become part of
+        for start, end in groups:
+            for i in np.flatnonzero(left[start:end]) + start:
+                now = joined[own[start:end]]
+                near = (percent * np.maximum(n[start:end], n[i]) <= 100 * np.minimum(n[start:end], n[i])) & right[start:end]
+                other = np.flatnonzero(near & (ids[start:end] > ids[i]) & (now != joined[own[i]])) + start
+                if not len(other):
+                    continue
+                mine, sizes = shingles[ends[i] : ends[i + 1]], n[other]
+                before = np.cumsum(sizes) - sizes
+                theirs = shingles[np.repeat(ends[other] - before, sizes) + np.arange(sizes.sum())]
+                common = np.add.reduceat(np.isin(theirs, mine), before, dtype="i8")
+                for j in other[100 * common >= percent * (sizes + n[i] - common)]:
+                    if joined[own[j]] != joined[own[i]]:
+                        joined[joined == joined[own[j]]] = joined[own[i]]
+                        links.append((ids[i], ids[j]))
+        a, b = np.array(links, "i8").reshape(-1, 2).T
+        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
+
+    size = F.greatest(F.lit(1), F.least(F.lit(GROUP_ROWS), F.lit(GROUP_SHINGLES) / F.pow(F.lit(2), F.col("band") + 2)))
+    return _meeting(rows, size, F.size("shingles"), TASK_SHINGLES).applyInArrow(work, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -166,8 +219,8 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = words.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
     apart = apart.where("low < high AND n > 2").select("word")  # two documents have met already
     rows = words.join(apart, "word", "left_semi").join(sketches.drop("words"), ["doc_id", "band"])
-    crossing = saved(_crossing(rows, similarity), "crossing-pairs")
-    links = links.union(_verified(crossing, sketches, docs, percent))
+    crossing = saved(_crossing(rows, similarity), "crossing-documents")
+    links = links.union(saved(_joining(crossing.join(_shingle_sets(docs, crossing), "doc_id"), percent), "joining-links"))
 
     component = linked_components(links).withColumnRenamed("node", "first")
     found = members.join(component, "first", "left")

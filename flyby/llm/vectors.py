@@ -37,12 +37,13 @@ def sample_distinct(vectors: DataFrame, vector: str, n: int) -> np.ndarray:
     return matrix(table.column("vector")) if table.num_rows else np.zeros((0, 1))
 
 
-def into_chunks(rows: DataFrame, key: list[str], left: str, right: str, size: int, row: str = "vec_id") -> DataFrame:
+def into_chunks(rows: DataFrame, key: list[str], left: str, right: str, size: int | Column, row: str = "vec_id") -> DataFrame:
     """Split the groups of ``key`` so that each pair of rows meets in one task of bounded size.
 
     ``left`` and ``right`` are boolean columns: on which side of the group's join a row stands.  A
     group with more than ``size`` rows on its larger side is cut into chunks, and every left chunk
     meets every right chunk in a group of its own, told apart by ``chunk``; ``row`` says which row goes where.
+    ``size`` may depend on the key.
     """
     counts = rows.groupBy(key).agg(F.greatest(F.count_if(left), F.count_if(right)).alias("n"))
     counts = counts.select(*key, F.ceil(F.col("n") / size).cast("int").alias("chunks"))
