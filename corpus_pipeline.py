@@ -38,8 +38,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the three-line passages that repeat earlier ones."""
-    return _counted(remove_repeated_lines(docs), docs.columns)
+    """All documents without the three-line passages that repeat earlier ones.
+
+    A document that consists of such passages alone is a copy and goes.
+    """
+    cut = remove_repeated_lines(docs, "cut_lines")
+    return _counted(cut.where((F.col("cut_lines") == 0) | F.col("text").rlike(r"\S")), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
