@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from flyby.llm.batches import by_size
 from flyby.llm.saved import saved
 from flyby.llm.shingles import mixed, shingle_sets
-from flyby.llm.vectors import into_chunks
 from flyby.operators.components import linked_components
 
 SKETCH_WORDS = 48
@@ -130,8 +129,29 @@ def _groups(table: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
 
 
 def _meeting(rows: DataFrame, size: Column | int, weight: Column, most: int) -> GroupedData:
-    """Rows that share a word, in chunks of at most ``size`` and many small groups to a task."""
-    rows = into_chunks(rows.withColumns({"left": F.lit(True), "right": F.lit(True)}), ["word", "band"], "left", "right", size, "doc_id")
+    """Rows that share a word, dealt so that those of different components meet, many small groups to a task.
+
+    The documents of the smallest component in a group, mostly the largest part of it, needn't meet each
+    other.  So only the others stand on the ``left`` side, and all on the ``right``.  Sides of more than
+    ``size`` rows are cut into chunks, and every left chunk meets every right chunk.
+    """
+    key = ["word", "band"]
+    groups = rows.groupBy(key).agg(F.min("component").alias("low"), F.count(F.lit(1)).alias("n"))
+    rows = rows.join(groups, key).withColumn("main", F.col("component") == F.col("low"))
+    others = rows.groupBy(key).agg(F.count_if(~F.col("main")).alias("others"))
+    chunks = {"a": F.ceil(F.col("others") / size).cast("int"), "b": F.ceil(F.col("n") / size).cast("int")}
+    rows = rows.join(others, key).withColumns(chunks).where("a > 0")
+    hashed = F.xxhash64("doc_id", F.lit(7))
+    rows = rows.withColumns({"own_a": F.pmod(hashed, "a").cast("int"), "own_b": F.pmod(hashed, "b").cast("int")})
+
+    def place(a: Column, b: Column, left: Column, right: bool) -> Column:
+        return F.struct((a * F.col("b") + b).alias("chunk"), left.alias("left"), F.lit(right).alias("right"))
+
+    other, own_a, own_b = ~F.col("main"), F.col("own_a"), F.col("own_b")
+    as_right = F.transform(F.sequence(F.lit(0), F.col("a") - 1), lambda i: place(i, own_b, other & (i == own_a), True))
+    elsewhere = F.filter(F.sequence(F.lit(0), F.col("b") - 1), lambda i: other & (i != own_b))
+    as_left = F.transform(elsewhere, lambda i: place(own_a, i, F.lit(True), False))
+    rows = rows.select("*", F.inline(F.concat(as_right, as_left))).drop("low", "n", "others", "a", "b", "own_a", "own_b")
     tasks = rows.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0] // most + 8
     return rows.groupBy(F.pmod(F.xxhash64("word", "chunk"), F.lit(tasks)).alias("task"))
 
@@ -143,12 +163,13 @@ def _crossing(rows: DataFrame, similarity: float) -> DataFrame:
     def work(table: pa.Table) -> pa.Table:
         table, groups = _groups(table)
         ids, component, n = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        left, right = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right"))
+        left, right, main = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right", "main"))
         bits, found = table.column("bits").combine_chunks(), np.zeros(len(ids), bool)
         for start, end in groups:
             sketch = bits.slice(start, end - start).flatten().to_numpy().view("u8").reshape(end - start, -1)
             for i in np.flatnonzero(left[start:end]) + start:
-                other = np.flatnonzero(right[start:end] & (ids[start:end] > ids[i]) & (component[start:end] != component[i]))
+                later = main[start:end] | (ids[start:end] > ids[i])
+                other = np.flatnonzero(right[start:end] & later & (component[start:end] != component[i]))
                 differing = np.bitwise_count(sketch[other] ^ sketch[i - start]).sum(axis=1)
                 other = other[differing <= (n[other + start] + n[i]) * share + 1e-6] + start
                 found[other] = True
@@ -165,7 +186,7 @@ def _joining(rows: DataFrame, percent: int) -> DataFrame:
     def work(table: pa.Table) -> pa.Table:
         table, groups = _groups(table)
         ids, (_, own) = table.column("doc_id").to_numpy(), np.unique(table.column("component").to_numpy(), return_inverse=True)
-        left, right = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right"))
+        left, right, main = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right", "main"))
         sets = table.column("shingles").combine_chunks()
         shingles, ends = sets.values.to_numpy(), sets.offsets.to_numpy().astype("i8")
         n = np.diff(ends)
@@ -174,7 +195,8 @@ def _joining(rows: DataFrame, percent: int) -> DataFrame:
             for i in np.flatnonzero(left[start:end]) + start:
                 now = joined[own[start:end]]
                 near = (percent * np.maximum(n[start:end], n[i]) <= 100 * np.minimum(n[start:end], n[i])) & right[start:end]
-                other = np.flatnonzero(near & (ids[start:end] > ids[i]) & (now != joined[own[i]])) + start
+                later = main[start:end] | (ids[start:end] > ids[i])
+                other = np.flatnonzero(near & later & (now != joined[own[i]])) + start
                 if not len(other):
                     continue
                 mine, sizes = shingles[ends[i] : ends[i + 1]], n[other]

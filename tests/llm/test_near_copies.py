@@ -52,6 +52,9 @@ def test_a_large_group_gives_fewer_links_than_documents(spark, monkeypatch):
     assert found == dict(enumerate(expected.tolist()))
     assert linked.sum() > 100 * len(texts) and 2 < len(set(expected.tolist())) < len(texts)
     assert 0 < counts["joining-links"] < 8 * len(texts)  # each of eight tasks joins all documents once at most
+    monkeypatch.setattr(shingle_join, "GROUP_ROWS", 500)  # groups are split over tasks
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert found == dict(enumerate(expected.tolist()))
 
 
 def test_copies_of_pages_leave_no_empty_documents(spark):
