@@ -18,6 +18,7 @@ from flyby.functions.params import utc_instant
 from flyby.functions.time import epoch_ms_to_wall_clock, utc_date
 from flyby.operators import flatten as FL
 from flyby.operators import keyed
+from flyby.operators.as_of import as_of_join
 from flyby.operators.sequences import next_in_sequence, number_within_key, previous_in_sequence
 from flyby.sources import feed
 from flyby.session import run_folder, shared_dir
@@ -370,6 +371,33 @@ def approaches_at_load_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attributes_at_flyby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct feed approach with its object's magnitude and hazard flag as known when it happened.
+
+    They come from the last valid entry fetched until then, or else from the stored object.  ``known_at`` is
+    when that entry was fetched; ``revised_later`` says whether the feed's last entry differs.
+    """
+    shared_dir(spark)
+    attributes = ["absolute_magnitude_h", "is_potentially_hazardous"]
+    entries = FL.valid_entries(read_responses(spark, data_dir)).checkpoint()
+    happened = FL.checked_approaches(entries).where("approach_valid").select(*APPROACH_KEY).distinct()
+    # Fetch times in whole milliseconds, rounded up, compare with epochs as the exact times do.
+    fetched = F.ceil(F.unix_micros("fetched_at") / F.lit(1000).cast("decimal(4,0)")).cast("long")
+    known = as_of_join(
+        happened.withColumn("at", F.col("close_approach_date_epoch")), entries.withColumn("at", fetched),
+        "reference_id", "at", FL.ENTRY_ORDER, [*attributes, "fetched_at"], "known",
+    )
+    last = entries.groupBy("reference_id").agg(F.max_by(F.struct(*attributes), FL.entry_order()).alias("last"))
+    stored = read_objects(spark, data_dir).select("reference_id", F.struct(*attributes).alias("stored"))
+    found = known.join(last, "reference_id").join(stored, "reference_id", "left")
+    then = {c: F.when(F.col("known").isNotNull(), F.col(f"known.{c}")).otherwise(F.col(f"stored.{c}")) for c in attributes}
+    same = [then[c].eqNullSafe(F.col(f"last.{c}")) for c in attributes]
+    return found.select(
+        *APPROACH_KEY, *(then[c].alias(c) for c in attributes), F.col("known.fetched_at").alias("known_at"),
+        (~(same[0] & same[1])).alias("revised_later"),
+    )
+
+
 def latest_feed_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct feed approach with its last reported velocity and distance."""
     a = FL.valid_approaches(read_responses(spark, data_dir))
