@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyby.llm.batches import by_size
@@ -128,8 +128,8 @@ def _groups(table: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
     return table, list(zip([0, *cuts], [*cuts, len(word)]))
 
 
-def _meeting(rows: DataFrame, size: Column | int, weight: Column, most: int) -> GroupedData:
-    """Rows that share a word, dealt so that those of different components meet, many small groups to a task.
+def _meeting(rows: DataFrame, size: Column | int, weight: Column, most: int) -> DataFrame:
+    """Rows that share a word, dealt so that those of different components meet, many small groups to a ``task``.
 
     The documents of the smallest component in a group, mostly the largest part of it, needn't meet each
     other.  So only the others stand on the ``left`` side, and all on the ``right``.  Sides of more than
@@ -152,11 +152,12 @@ def _meeting(rows: DataFrame, size: Column | int, weight: Column, most: int) ->
     elsewhere = F.filter(F.sequence(F.lit(0), F.col("b") - 1), lambda i: other & (i != own_b))
     as_left = F.transform(elsewhere, lambda i: place(own_a, i, F.lit(True), False))
     rows = rows.select("*", F.inline(F.concat(as_right, as_left))).drop("low", "n", "others", "a", "b", "own_a", "own_b")
+    rows = saved(rows, "meeting-documents")
     tasks = rows.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0] // most + 8
-    return rows.groupBy(F.pmod(F.xxhash64("word", "chunk"), F.lit(tasks)).alias("task"))
+    return rows.withColumn("task", F.pmod(F.xxhash64("word", "chunk"), F.lit(tasks)))
 
 
-def _crossing(rows: DataFrame, similarity: float) -> DataFrame:
+def _crossing(rows: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Which documents may be similar to one of another component, and the words that they share with it."""
     share = (1 - similarity) / (1 + similarity)
 
@@ -174,13 +175,15 @@ def _crossing(rows: DataFrame, similarity: float) -> DataFrame:
                 other = other[differing <= (n[other + start] + n[i]) * share + 1e-6] + start
                 found[other] = True
                 found[i] |= len(other) > 0
-        return table.select(["word", "band", "doc_id", "component"]).filter(pa.array(found))
+        return table.select(["word", "band", "doc_id", "component", "n_shingles"]).filter(pa.array(found))
 
-    meeting = _meeting(rows, GROUP_ROWS, F.lit(1), TASK_ROWS)
-    return meeting.applyInArrow(work, "word long, band int, doc_id long, component long").distinct()
+    # Sketches, like sets below, are sent only once, after the rows are dealt.
+    meeting = _meeting(rows, GROUP_ROWS, F.lit(1), TASK_ROWS).join(sketches.drop("words"), ["doc_id", "band"])
+    found = meeting.groupBy("task").applyInArrow(work, "word long, band int, doc_id long, component long, n_shingles long")
+    return found.distinct()
 
 
-def _joining(rows: DataFrame, percent: int) -> DataFrame:
+def _joining(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between similar documents, enough to join all components that any such pair joins."""
 
     def work(table: pa.Table) -> pa.Table:
@@ -211,7 +214,8 @@ def _joining(rows: DataFrame, percent: int) -> DataFrame:
         return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
 
     size = F.greatest(F.lit(1), F.least(F.lit(GROUP_ROWS), F.lit(GROUP_SHINGLES) / F.pow(F.lit(2), F.col("band") + 2)))
-    return _meeting(rows, size, F.size("shingles"), TASK_SHINGLES).applyInArrow(work, "a long, b long")
+    meeting = _meeting(rows, size, F.col("n_shingles"), TASK_SHINGLES).join(sets, "doc_id")
+    return meeting.groupBy("task").applyInArrow(work, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -240,9 +244,8 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     words = words.drop("least").join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = words.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
     apart = apart.where("low < high AND n > 2").select("word")  # two documents have met already
-    rows = words.join(apart, "word", "left_semi").join(sketches.drop("words"), ["doc_id", "band"])
-    crossing = saved(_crossing(rows, similarity), "crossing-documents")
-    links = links.union(saved(_joining(crossing.join(_shingle_sets(docs, crossing), "doc_id"), percent), "joining-links"))
+    crossing = saved(_crossing(words.join(apart, "word", "left_semi"), sketches, similarity), "crossing-documents")
+    links = links.union(saved(_joining(crossing, _shingle_sets(docs, crossing), percent), "joining-links"))
 
     component = linked_components(links).withColumnRenamed("node", "first")
     found = members.join(component, "first", "left")
