@@ -13,6 +13,7 @@ from flyby.plans import feed_history as H
 from flyby.plans import load as L
 from flyby.session import local_path, run_folder
 from flyby.sources.archive import read_archive, write_archive
+from flyby.sources.http import Answer, save_answer
 from flyby.sources.store import TableStore, create_missing_tables
 from tests import feed_model as M
 from tests.test_feed_queries import case, model_rows, spark_rows
@@ -157,7 +158,7 @@ def test_outcome_of_blank_payloads_and_repeated_keys(spark, payload, outcome):
 def test_fetched_range_is_requested_once_and_loaded(spark, sf0001, tmp_path):
     source = {"transport": "files", "folder": str(tmp_path)}
     with_feed = next(r for r in M.load_responses(sf0001) if M.feed_lists(M.decode(r["payload"])))
-    (tmp_path / "2024-01-01.json").write_text(with_feed["payload"], encoding="utf-8")
+    save_answer(str(tmp_path), "2024-01-01", 1, Answer(200, with_feed["payload"].encode()))
     root = run_folder(spark, "test-fetch")
     store = TableStore(spark, f"{root}/tables")
     loads = [L.fetch_and_load(store, "2024-01-01", "2024-01-02", 1, f"{root}/raw", f"{root}/archive", **source).collect()
@@ -176,8 +177,8 @@ def test_repeated_requests_load_in_order_of_date_and_attempt(spark, tmp_path):
                  "is_sentry_object": False, "close_approach_data": []}
         return json.dumps({"element_count": 1, "near_earth_objects": {"2024-01-01": [entry]}})
 
-    for name, size in (("2024-01-01.1", 1), ("2024-01-01.2", 2), ("2024-01-02.1", 3), ("2024-01-02.2", 4)):
-        (tmp_path / f"{name}.json").write_text(answer(size), encoding="utf-8")
+    for day, attempt, size in (("2024-01-01", 1, 1), ("2024-01-01", 2, 2), ("2024-01-02", 1, 3), ("2024-01-02", 2, 4)):
+        save_answer(str(tmp_path), day, attempt, Answer(200, answer(size).encode()))
     root = run_folder(spark, "test-attempts")
     store = TableStore(spark, f"{root}/tables")
     loaded = L.fetch_and_load(store, "2024-01-01", "2024-01-02", 1, f"{root}/raw", transport="files",
