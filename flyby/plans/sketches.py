@@ -27,28 +27,30 @@ def rank_checked_quantiles(df: DataFrame, group: str, value: str, qs: list[float
     loaded several times) its rank is the end of its run of copies and can lie far past
     ``q * n``.  The only other value that can be nearer is the largest value below ``c``,
     whose rank is the number of values below ``c``.  One more pass computes, per group
-    and q, ``count(v <= c)``, ``max(v < c)`` and ``count(v < c)`` -- one broadcast row of
-    candidates per group compared against each value, no row expansion -- and the nearer
-    of the two is kept.
+    and q, ``count(v <= c)``, ``max(v < c)`` and ``count(v < c)``, and the nearer of the two is kept.
+
+    The candidates, one row per group, are broadcast, so no group's values ever meet in one task: each
+    task counts its own rows and passes on one row of numbers per group.  Groups must be few enough for that.
     """
     cands = df.groupBy(group).agg(F.percentile_approx(value, qs, QUANTILE_ACCURACY).alias("c"))
     v = F.col(value)
-    aggs = [F.count(F.lit(1)).alias("n"), F.first("c").alias("c")]
+    aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(qs)):
         c = F.col("c")[i]
         aggs += [
+            F.first(c).alias(f"c{i}"),  # single numbers: an array would need all rows sorted
             F.count(F.when(v <= c, 1)).alias(f"hi_rank{i}"),
             F.max(F.when(v < c, v)).alias(f"lo{i}"),
             F.count(F.when(v < c, 1)).alias(f"lo_rank{i}"),
         ]
-    counted = df.join(cands, group).groupBy(group).agg(*aggs)
+    counted = df.join(F.broadcast(cands), group).groupBy(group).agg(*aggs)
     picks = []
     for i, q in enumerate(qs):
         target = F.lit(q) * F.col("n")
         hi_d = F.abs(F.col(f"hi_rank{i}") - target)
         lo_d = F.abs(F.col(f"lo_rank{i}") - target)
         picks.append(
-            F.when(F.col(f"lo{i}").isNotNull() & (lo_d < hi_d), F.col(f"lo{i}")).otherwise(F.col("c")[i]).alias(f"q{i}")
+            F.when(F.col(f"lo{i}").isNotNull() & (lo_d < hi_d), F.col(f"lo{i}")).otherwise(F.col(f"c{i}")).alias(f"q{i}")
         )
     return counted.select(group, "n", *picks)
 
