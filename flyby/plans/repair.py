@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.operators.even import look_up, task_count
 from flyby.operators.quality import dedupe_approaches_from
 from flyby.session import run_folder
 from flyby.sources.store import TableStore
@@ -37,11 +38,17 @@ def judged_approaches(approaches: DataFrame, objects: DataFrame, bodies: DataFra
     merged = merged_body_ids(bodies).withColumnRenamed("id", "orbiting_body")
     lost_object = F.col("reference_id").isNotNull() & F.col("known").isNull()
     lost_body = F.col("orbiting_body").isNotNull() & F.col("body_id").isNull()
-    joined = approaches.join(known, "reference_id", "left").join(merged, "orbiting_body", "left")
+    joined = look_up(approaches, known, "reference_id", "left").join(merged, "orbiting_body", "left")
     reasons = F.array_compact(F.array(F.when(lost_object, "reference_id"), F.when(lost_body, "orbiting_body")))
     return joined.withColumn("reasons", reasons).withColumn("orbiting_body", F.coalesce("body_id", "orbiting_body"))
 
 
+def kept_approaches(sound: DataFrame, tasks: int) -> DataFrame:
+    """Each approach once, found by ``tasks`` tasks that share the approaches of every object."""
+    dealt = sound.select(*APPROACH_COLUMNS).repartition(tasks, "reference_id", "close_approach_date_stamp", "orbiting_body")
+    return dedupe_approaches_from(dealt)
+
+
 def repair_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the repaired body and approach tables to a new store and return the approaches.
 
@@ -50,9 +57,10 @@ def repair_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = TableStore(spark, f"{run_folder(spark, 'repair-tables')}/tables")
     bodies = read_bodies(spark, data_dir)
-    judged = judged_approaches(read_approaches(spark, data_dir), read_objects(spark, data_dir), bodies)
+    approaches = read_approaches(spark, data_dir)
+    judged = judged_approaches(approaches, read_objects(spark, data_dir), bodies)
     orphan = F.size("reasons") > 0
     store.write_bodies(bodies.join(merged_body_ids(bodies).where("id = body_id").select("id"), "id", "left_semi"), 0)
     store.write_quarantine(judged.where(orphan).select(*APPROACH_COLUMNS, "reasons"), 0)
-    store.write_approaches(dedupe_approaches_from(judged.where(~orphan).select(*APPROACH_COLUMNS)), 0)
+    store.write_approaches(kept_approaches(judged.where(~orphan), task_count(approaches)), 0)
     return store.approaches()

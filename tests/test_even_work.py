@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from flyby.plans import sketches
+from flyby.plans import repair, sketches
 from flyby.sources.store import _approaches_schema, _objects_schema
 
 START = datetime(2024, 1, 1)
@@ -40,3 +40,10 @@ def test_quantiles_bring_no_group_together(large_tables):
     plan = quantiles._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
     assert [r.n for r in quantiles.collect()] == [ROWS]
+
+
+def test_repair_shares_the_approaches_of_an_object(large_tables):
+    objects, approaches, bodies = _tables(large_tables)
+    kept = repair.kept_approaches(repair.judged_approaches(approaches, objects, bodies), 8)
+    assert _largest_share(kept) < 0.5
+    assert kept.count() == ROWS // 2
