@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flyby.functions.params import utc_instant
 from flyby.functions.time import utc_wall_clock, utc_year
 from flyby.functions.units import km_to_au, km_to_lunar, km_to_miles, kms_to_kmh, kms_to_mph
+from flyby.operators.even import look_up, task_count
 from flyby.sources.tables import (
     APPROACH_COLUMNS,
     OBJECT_COLUMNS,
@@ -47,17 +48,23 @@ ORDER BY close_approach_date ASC NULLS LAST
 
 
 def all_approaches_from(objects: DataFrame, approaches: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Every approach with its object's current attributes and body name, by time."""
-    joined = approaches.join(objects, "reference_id", "inner").join(
+    """Every approach with its object's current attributes and body name, by time.
+
+    Tasks sort ranges of time and id, so approaches of one time, or of none, are shared among them.
+    """
+    joined = look_up(approaches, objects, "reference_id").join(
         _bodies(bodies), F.col("orbiting_body") == F.col("body_id"), "inner"
     )
-    return joined.select(
+    by_time = F.col("close_approach_date").asc_nulls_last()
+    listed = joined.select(
         *OBJECT_COLUMNS,
         utc_wall_clock("close_approach_date_stamp").alias("close_approach_date"),
         "relative_velocity_kms",
         "miss_distance_km",
         "body",
-    ).orderBy(F.col("close_approach_date").asc_nulls_last())
+        "id",
+    )
+    return listed.repartitionByRange(task_count(approaches), by_time, "id").orderBy(by_time, "id").drop("id")
 
 
 def all_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

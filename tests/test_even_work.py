@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from flyby.plans import repair, sketches
+from flyby.plans import repair, reports, sketches
 from flyby.sources.store import _approaches_schema, _objects_schema
 
 START = datetime(2024, 1, 1)
@@ -47,3 +47,10 @@ def test_repair_shares_the_approaches_of_an_object(large_tables):
     kept = repair.kept_approaches(repair.judged_approaches(approaches, objects, bodies), 8)
     assert _largest_share(kept) < 0.5
     assert kept.count() == ROWS // 2
+
+
+def test_approaches_without_a_time_are_shared(large_tables):
+    objects, approaches, bodies = _tables(large_tables, timed=False)
+    listed = reports.all_approaches_from(objects, approaches, bodies)
+    assert _largest_share(listed) < 0.5
+    assert listed.count() == ROWS
