@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flyby.functions.time import utc_year
 from flyby.functions.units import LUNAR_DISTANCE_KM
+from flyby.operators import even
 from flyby.operators.components import component_groups
 from flyby.sources.tables import read_approaches, read_objects, read_orbit_solutions
 
@@ -144,18 +145,20 @@ def approach_clusters_from(objects: DataFrame, approaches: DataFrame, k: int = 6
     """K-means clusters of approaches on log miss distance, velocity and object magnitude.
 
     Features are standardised so no unit dominates; k-means|| initialisation and Lloyd
-    iterations run as distributed passes.  Rows lacking a feature are left out.
+    iterations run as distributed passes.  Rows lacking a feature are left out.  The passes keep the
+    rows in memory, in even shares that don't grow with the table; a table that is one share stays as read.
     """
-    rows = (
-        approaches.where(
-            F.col("miss_distance_km").isNotNull()
-            & (F.col("miss_distance_km") > 0)
-            & F.col("relative_velocity_kms").isNotNull()
-        )
-        .join(objects.select("reference_id", "absolute_magnitude_h"), "reference_id", "inner")
-        .where(F.col("absolute_magnitude_h").isNotNull())
-        .withColumn("log_miss_km", F.log10("miss_distance_km"))
+    measured = approaches.select("id", "reference_id", "miss_distance_km", "relative_velocity_kms").where(
+        F.col("miss_distance_km").isNotNull()
+        & (F.col("miss_distance_km") > 0)
+        & F.col("relative_velocity_kms").isNotNull()
     )
+    magnitudes = objects.select("reference_id", "absolute_magnitude_h").where(F.col("absolute_magnitude_h").isNotNull())
+    if approaches.count() <= even.ROWS_PER_TASK:
+        joined = measured.join(magnitudes, "reference_id")
+    else:
+        joined = even.look_up(measured, magnitudes, "reference_id").repartition(even.task_count(approaches), "id")
+    rows = joined.withColumn("log_miss_km", F.log10("miss_distance_km"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["log_miss_km", "relative_velocity_kms", "absolute_magnitude_h"], outputCol="raw"),

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from flyby.plans import repair, reports, sketches
+from flyby.operators import even
+from flyby.plans import models, repair, reports, sketches
 from flyby.sources.store import _approaches_schema, _objects_schema
 
 START = datetime(2024, 1, 1)
@@ -54,3 +55,11 @@ def test_approaches_without_a_time_are_shared(large_tables):
     listed = reports.all_approaches_from(objects, approaches, bodies)
     assert _largest_share(listed) < 0.5
     assert listed.count() == ROWS
+
+
+def test_clustering_shares_the_approaches_of_an_object(large_tables, monkeypatch):
+    monkeypatch.setattr(even, "ROWS_PER_TASK", ROWS // 8)
+    objects, approaches, _ = _tables(large_tables)
+    clusters = models.approach_clusters_from(objects, approaches, k=2)
+    assert _largest_share(clusters) < 0.5
+    assert clusters.count() == ROWS
