op2_vector_links: send vectors only to the cells they have within reach

Symptom: linking near-duplicate vectors took 1542 CPU seconds per GB of input (JVM 635, Python 872, garbage collection 26).
Evidence: every vector was sent to eight overlapping cells, which were then cut into chunks that copied it again; 118 MB were shuffled for 51,282 vectors, and each distance matrix was passed over several times outside the processor's cache.
Fix: the leading axes halve the vectors into cells, two cells meet in one task with only those vectors that have the other cell within reach, and distances are computed in small tiles with one product.
Effect: at 0.6 GB of input CPU 296 -> 264 s, shuffle 0.33 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 143 -> 69 MB; at 6 GB of input CPU 14982 -> 1263 s, shuffle 25.45 -> 10.62 GB, spill 226.88 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 409 -> 41 s, peak JVM execution memory of a task 3658 -> 252 MB; with hot keys, at 0.6 GB of input CPU 277 -> 225 s, shuffle 0.28 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 69 MB.

@@ -5,14 +5,14 @@ are rotated to their principal axes, which are dealt to a few blocks of coordina
 a share of the squared distance in proportion to its variance.  If two vectors exceeded the share in
 every block they would exceed the whole, so each linked pair is within it in one block at least.
 
-So each block is joined by range: along its leading axes the vectors fall into cells, and each
-vector also goes to the neighbouring cells within reach.  Pairs that meet in a cell and keep to the
+So each block is joined by itself: its leading axes halve the vectors into cells, and two cells meet in a
+task of their own with those vectors that have the other cell within reach.  Pairs that keep to the
 block's share are candidates; their cosine is then computed in double precision.  A pair counts in
 the first block where it keeps to the share, so the union needs no list of pairs.  Of the links only
 their number per vector and one link to each group's smallest vector leave a task.
 
-The rotation comes from a bounded sample and affects speed only: no link is missed.  How many cells
-a pair can be spared depends on the data: without leading axes the cells prune little.
+The rotation and the cells come from a bounded sample and affect speed only: no link is missed.  How many
+cells a vector can be spared depends on the data: without leading axes most have most others within reach.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ BLOCKS = 4
 SAMPLE = 4096
 #: Vectors that a cell holds at most before it is split over several tasks, and that cells aim at.
 CELL_ROWS = 30_000
-#: Rows compared with all others of a cell at once.
-STRIP = 256
+#: Vectors compared at once with so many others: their distances stay in a processor's cache.
+STRIP, TILE = 256, 2048
 
 
 class Blocks:
@@ -48,42 +48,46 @@ class Blocks:
         n = min(BLOCKS, len(variance))
         self.axes = [np.ascontiguousarray(axes[:, b::n]) for b in range(n)]
         self.budget = [distance * variance[b::n].sum() / variance.sum() for b in range(n)]
-        #: Axes that cells are cut along: each cuts the vectors of a cell to about a half.
-        self.cut = min(self.axes[-1].shape[1], max(1, math.ceil(math.log2(max(1, rows / CELL_ROWS)))))
-
-    def cells(self, unit: np.ndarray, block: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        """Rows, the cell they belong in, and whether it is their own or one within reach."""
-        reach = math.sqrt(self.budget[block]) * (1 + 1e-6) + 1e-9
-        at = unit @ self.axes[block][:, : self.cut]
-        low, own, high = (np.floor((at + d) / (2 * reach)).astype("i8") for d in (-reach, 0, reach))
-        rows = np.arange(len(unit))
-        for step in np.ndindex(*(2,) * self.cut):
-            cell = np.where(np.array(step) == 1, high, low)
-            new = ((np.array(step) == 0) | (high != low)).all(axis=1)  # each cell in reach once
-            yield rows[new], cell[new], False
-        yield rows, own, True
+        cut = min(self.axes[-1].shape[1], math.ceil(math.log2(max(1, rows / CELL_ROWS))))
+        #: Where each block's leading axes halve the vectors.
+        self.middle = [np.median(unit @ own[:, :cut], axis=0) for own in self.axes]
+
+    def cells(self, unit: np.ndarray, block: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, the cell that each is in, and one that it has within reach: first its own, then others."""
+        middle = self.middle[block]
+        beyond = unit @ self.axes[block][:, : len(middle)] - middle
+        bits = 1 << np.arange(len(middle))
+        own = (beyond > 0) @ bits
+        for crossed in range(1 << len(middle)):
+            distance = (beyond[:, (bits & crossed) > 0] ** 2).sum(axis=1)
+            rows = np.flatnonzero(distance <= self.budget[block] * (1 + 1e-6) + 1e-9)
+            yield rows, own[rows], own[rows] ^ crossed
 
 
 def _posted(vectors: DataFrame, blocks: Blocks) -> DataFrame:
-    """One row for each block and cell that a vector is in or within reach of."""
+    """One row for each block and pair of cells, ``low`` and ``high``, that a vector meets others in.
+
+    ``home`` says that it is in the lower cell, ``reach`` that it is in the higher one.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 2000):
                 batch = whole.slice(start, 2000)
                 unit = _unit(matrix(batch.column("embedding")))
+                found = []
                 for block in range(len(blocks.axes)):
-                    parts = list(blocks.cells(unit, block))
-                    own = parts.pop()[1]
-                    rows = np.concatenate([p[0] for p in parts])
-                    cells = np.concatenate([p[1] for p in parts])
-                    home = (cells == own[rows]).all(axis=1)
-                    names = pa.array([f"{block}:{','.join(map(str, c))}" for c in cells.tolist()])
-                    columns = [c.take(pa.array(rows)) for c in batch.columns]
-                    sides = [pa.array(home), pa.array(np.ones(len(rows), bool))]
-                    yield pa.RecordBatch.from_arrays([*columns, names, *sides], ["vec_id", "embedding", "cell", "home", "reach"])
+                    found += [(rows, np.full(len(rows), block), own, other) for rows, own, other in blocks.cells(unit, block)]
+                rows, block, own, other = map(np.concatenate, zip(*found))
+                columns = [block, np.minimum(own, other), np.maximum(own, other), own <= other, own >= other]
+                order, ends = np.argsort(rows, kind="stable"), np.cumsum(np.bincount(rows, minlength=len(unit)))
+                pairs = pa.StructArray.from_arrays([pa.array(c[order]) for c in columns], ["block", "low", "high", "home", "reach"])
+                lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pairs)
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "embedding", "cells"])
 
-    return vectors.mapInArrow(work, "vec_id long, embedding array<float>, cell string, home boolean, reach boolean")
+    cells = "array<struct<block: long, low: long, high: long, home: boolean, reach: boolean>>"
+    listed = vectors.mapInArrow(work, f"vec_id long, embedding array<float>, cells {cells}")
+    return listed.select("vec_id", "embedding", F.inline("cells"))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -96,28 +100,35 @@ def _square_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _links(table: pa.Table, blocks: Blocks, cosine: float) -> pa.Table:
-    """Links that this cell finds: their number for each vector, and a link to the group's smallest."""
-    block = int(table.column("cell")[0].as_py().split(":")[0])
+    """Links that two cells find: their number for each vector, and a link to the group's smallest."""
+    block, low, high = (table.column(c)[0].as_py() for c in ("block", "low", "high"))
     table = table.sort_by("vec_id")
     ids, unit = table.column("vec_id").to_numpy(), _unit(matrix(table.column("embedding")))
     home = np.flatnonzero(table.column("home").to_numpy(zero_copy_only=False))
     reach = np.flatnonzero(table.column("reach").to_numpy(zero_copy_only=False))
     own = (unit @ blocks.axes[block]).astype("f4")
-    slack = blocks.budget[block] + 1e-5
-    n_links, group = np.zeros(len(ids), "i8"), np.arange(len(ids))
     squares = (own * own).sum(axis=1)
-    for start in range(0, len(home), STRIP):
-        a = home[start : start + STRIP]
-        b = reach[np.searchsorted(ids[reach], ids[a[0]], "right") :]  # each pair from its smaller id
-        near = own[a] @ own[b].T
-        near *= -2
-        near += squares[b]
-        near = near <= (slack - squares[a])[:, None]
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    # The product of two such rows is the pair's squared distance without the first one's own square.
+    first, second = np.column_stack([-2 * own, np.ones_like(squares)])[home], np.column_stack([own, squares])[reach]
+    most = (blocks.budget[block] + 1e-5 - squares)[home]
+    n_links, group, reached = np.zeros(len(ids), "i8"), np.arange(len(ids)), ids[reach]
+
+    def tiles() -> Iterator[tuple[slice, slice]]:
+        for start in range(0, len(home), STRIP):
+            # Inside a cell, each pair comes from its smaller id.
+            after = np.searchsorted(reached, ids[home[start]], "right") if low == high else 0
+            for other in range(after, len(reach), TILE):
+                yield slice(start, start + STRIP), slice(other, other + TILE)
+
+    for strip, tile in tiles():
+        apart = first[strip] @ second[tile].T
+        rows = np.flatnonzero(apart.min(axis=1) <= most[strip])
         if not len(rows):
             continue
-        a, b = a[rows], b[columns]
-        link = (unit[a] @ unit[b].T >= cosine) & (ids[a][:, None] < ids[b][None])
+        columns = np.flatnonzero((apart[rows] <= most[strip][rows, None]).any(axis=0))
+        a, b = home[strip][rows], reach[tile][columns]
+        ordered = (np.less if low == high else np.not_equal)(ids[a][:, None], ids[b][None])
+        link = (unit[a] @ unit[b].T >= cosine) & ordered
         rows, columns = np.flatnonzero(link.any(axis=1)), np.flatnonzero(link.any(axis=0))
         if not len(rows):
             continue
@@ -148,8 +159,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     known = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
     known = known.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
     blocks = Blocks(sample_vectors(known, "embedding", SAMPLE), 2 - 2 * cosine, known.count())
-    rows = into_chunks(_posted(known, blocks), ["cell"], "home", "reach", CELL_ROWS)
-    found = rows.groupBy("cell", "chunk").applyInArrow(lambda t: _links(t, blocks, cosine), "vec_id long, links long, smallest long")
+    cells = ["block", "low", "high"]
+    rows = into_chunks(_posted(known, blocks), cells, "home", "reach", CELL_ROWS)
+    found = rows.groupBy(*cells, "chunk").applyInArrow(lambda t: _links(t, blocks, cosine), "vec_id long, links long, smallest long")
     found = saved(found, "vector-links")
     groups = linked_components(found, "vec_id", "smallest").withColumnRenamed("node", "vec_id")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))

@@ -43,6 +43,27 @@ def test_cells_split_over_tasks_give_the_same_links(spark, monkeypatch):
     assert whole.equals(split)
 
 
+def test_a_vector_goes_only_to_cells_within_its_reach(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 30)
+    x = np.random.default_rng(6).normal(size=(900, 16)).astype("f4")
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    blocks = vector_links.Blocks(x.astype("f8"), 0.1, len(x))
+    assert vector_links._posted(df, blocks).count() <= 900 * len(blocks.axes) * 8  # of 16 cells or more
+
+
+def test_rows_of_repeated_or_null_ids_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 20)
+    x = np.random.default_rng(7).normal(size=(3, 16)).repeat(30, axis=0).astype("f4")
+    x += np.random.default_rng(8).normal(size=x.shape).astype("f4") * 0.05
+    ids = [i // 2 for i in range(90)]  # each id twice, with two vectors
+    rows = [(i, v.tolist(), 0) for i, v in zip(ids, x)] + [(None, x[0].tolist(), 0)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == 91
+    for r in found:
+        expected = (None, 0, None, None) if r.vec_id is None else (r.vec_id, 2 * 28, r.vec_id // 15 * 15, r.vec_id % 15 == 0)
+        assert tuple(r) == expected
+
+
 def test_nearest_vectors_are_found_and_exactly_ranked(spark):
     x = vectors()
     rows = [(i, v.tolist(), 0) for i, v in enumerate(x)] + odd_rows(900)
