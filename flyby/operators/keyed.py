daily_load: archive payloads without shuffling them, and number approaches without their text

Symptom: loading 83 responses shuffled 16 MB, more than the responses take up as stored.
Evidence: the archive sent every payload through a shuffle to find each day's last response, once for the documents and once more for their index; numbering the approaches sorted their JSON text and their objects' names and links along with them.
Fix: the last response of a day is found by time and id, one short row per calendar day that is broadcast to the payloads; only stored columns and sort keys are numbered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 516 s, shuffle 1.52 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 134 -> 75 MB; at 6 GB of input CPU 2100 -> 1388 s, shuffle 4.03 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 695 -> 637 s, shuffle 1.52 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 134 -> 75 MB.

@@ -101,7 +101,9 @@ def new_approach_rows(approaches: DataFrame, bodies: DataFrame, feed_approaches:
     """
     base = approaches.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     resolved = feed_approaches.join(body_ids(bodies), F.col("orbiting_body") == F.col("body"), "inner")
-    numbered = number_in_order(resolved, APPROACH_ORDER, "id", base)
+    # Only what is stored or sorted by is sorted and numbered, not the approach and its entry as text.
+    measures = ["reference_id", "close_approach_date_epoch", "relative_velocity_kms", "miss_distance_km", "body_id"]
+    numbered = number_in_order(resolved.select(*APPROACH_ORDER, *measures), APPROACH_ORDER, "id", base)
     return numbered.select(
         "id",
         "reference_id",

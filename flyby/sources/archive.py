@@ -25,8 +25,11 @@ INDEX_SCHEMA = "response_id bigint, fetched_at timestamp, archive_key string, st
 def write_archive(rows: DataFrame, root: str) -> None:
     """Write each row's ``payload`` to its ``archive_key`` below ``root``, then the index of these days."""
     write_files(rows.select(F.col("archive_key").alias("name"), F.col("payload").alias("content")), root)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism  # each day is a folder, and making one takes time
     (
         rows.select("response_id", "fetched_at", "archive_key", "status", "ingestion_date")
+        .repartition(tasks, "ingestion_date")
+        .distinct()
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_date")

@@ -8,7 +8,9 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from flyby.operators.sequences import number_in_order
 from flyby.plans import feed_history as H
 from flyby.plans import load as L
 from flyby.session import local_path, run_folder
@@ -147,6 +149,29 @@ def test_archiving_a_day_again_replaces_only_its_file(spark):
     assert {r.response_id: r.payload for r in read_archive(spark, root).collect()} == {1: first[0][2], 3: ' {"b": 2}'}
 
 
+def test_payloads_are_archived_where_they_are(spark):
+    # Made-up documents: two of one day, one that repeats as a whole, one without a time and one that isn't JSON.
+    rows = [(1, "2024-01-01 05:00:00", '{"a": 1}'), (2, "2024-01-01 06:00:00", '{"a": 2}'), (3, "2024-01-02 05:00:00", '{"a": 3}'),
+            (3, "2024-01-02 05:00:00", '{"a": 3}'), (4, None, '{"a": 4}'), (3, "2024-01-02 05:00:00", "<p>"), (None, None, '{"a": 5}')]
+    responses = spark.createDataFrame(rows, "response_id long, at string, payload string").repartition(4).selectExpr(
+        "response_id", "timestamp(at) fetched_at", "payload").checkpoint()
+    where = F.spark_partition_id().alias("task")
+    archived = L.archive_rows(responses)
+    assert {r.payload for r in archived.collect()} == {'{"a": 2}', '{"a": 3}', '{"a": 4}'}
+    held = {tuple(r) for r in responses.select("payload", where).collect()}
+    assert {tuple(r) for r in archived.select("payload", where).collect()} <= held
+    root = run_folder(spark, "test-archive")
+    write_archive(archived.where("response_id < 4"), root)
+    assert sorted((r.response_id, r.payload) for r in read_archive(spark, root).collect()) == [(2, '{"a": 2}'), (3, '{"a": 3}')]
+
+
+def test_approaches_are_numbered_without_their_text(spark, sf0001, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(H.keyed, "number_in_order", lambda df, *a: numbered.append(df.columns) or number_in_order(df, *a))
+    assert H.append_approaches(spark, sf0001).count() > 0
+    assert numbered and not {"approach", "entry", "neo_name", "nasa_jpl_url"} & set(numbered[0])
+
+
 @pytest.mark.parametrize("payload,outcome", [("", "skipped"), (None, "skipped"), ("  ", "rejected"), ("\n", "rejected"),
                                              ('{"element_count": 0, "near_earth_objects": {}, "links": {"a": 1, "a": 2}}', "loaded")])
 def test_outcome_of_blank_payloads_and_repeated_keys(spark, payload, outcome):
