@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flyby.operators.flatten import checked_entries, valid_approaches
-from flyby.sources.feed import parse_responses
+from flyby.sources.feed import is_object, parse_responses, whole_value
 from flyby.sources.files import describe_documents
 
 FEED = '{"element_count": %s, "near_earth_objects": %s}'
@@ -37,6 +37,14 @@ def test_payloads_are_told_apart_as_by_a_strict_parser(spark):
     assert files[25] == (True, ["b", "a"]) and files[28] == (True, None) and files[29] == (False, None)
 
 
+def test_each_parser_reads_a_payload_once(spark):
+    df = spark.createDataFrame(list(enumerate(PAYLOADS)), "response_id long, payload string")
+    flags = parse_responses(df)._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "is_feed" in flags and "from_json" not in flags  # they are made from what the parsers below them found
+    objects = df.where(is_object(F.col("payload")))
+    assert objects.select(whole_value(F.col("payload"))[1].alias("text")).where("text IS NOT NULL").count() == 0
+
+
 def entry(number, note):
     measure = {"kilometers_per_second": "12.5"}, {"kilometers": str(1000 + number)}
     approach = {"epoch_date_close_approach": 1_700_000_000_000 + number, "relative_velocity": measure[0], "miss_distance": measure[1], "orbiting_body": "Earth"}
